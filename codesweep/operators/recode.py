@@ -21,6 +21,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codesweep.functions.sqltext import num, quote
+
 # Description prefixes that mean "the amount is zero".
 ZERO_PREFIXES = ("None", "Not at any time", "Never")
 # Description fragments that mean "no usable answer".
@@ -92,37 +94,53 @@ def collect_rules(rules: DataFrame, columns: Iterable[str]) -> dict[str, dict[st
     return out
 
 
-def recode_column(name: str, zero: Sequence[float], missing: Sequence[float]) -> Column:
-    """Zero codes to 0, missing codes to NULL, other values unchanged.
+def _in(col: str, values: Sequence[float]) -> str:
+    return f"{col} IN ({', '.join(num(v) for v in values)})"
+
+
+def recode_sql(name: str, zero: Sequence[float], missing: Sequence[float]) -> str:
+    """Zero codes to 0, missing codes to NULL, other values unchanged (SQL text).
 
     Both tests look at the original value, so a 0 made from a zero code is
     never turned into NULL by a missing rule for code 0.
     """
-    c = F.col(name)
-    expr = None
+    c = quote(name)
+    branches = []
     if zero:
-        expr = F.when(c.isin(*zero), F.lit(0.0))
+        branches.append(f"WHEN {_in(c, zero)} THEN 0D")
     if missing:
-        expr = (F.when if expr is None else expr.when)(c.isin(*missing),
-                                                       F.lit(None).cast("double"))
-    return c.alias(name) if expr is None else expr.otherwise(c).alias(name)
+        branches.append(f"WHEN {_in(c, missing)} THEN CAST(NULL AS DOUBLE)")
+    if not branches:
+        return c
+    return f"CASE {' '.join(branches)} ELSE {c} END"
+
+
+def binary_sql(inner: str) -> str:
+    """1 -> 0, 2 -> 1, anything else (0 included) -> NULL (SQL text)."""
+    return f"CASE WHEN ({inner}) IN (1D, 2D) THEN ({inner}) - 1D END"
+
+
+def recode_column(name: str, zero: Sequence[float], missing: Sequence[float]) -> Column:
+    return F.expr(recode_sql(name, zero, missing)).alias(name)
 
 
 def recode_binary_column(name: str) -> Column:
-    """1 -> 0, 2 -> 1, anything else (0 included) -> NULL."""
-    c = F.col(name)
-    return F.when(c.isin(1.0, 2.0), c - 1.0).alias(name)
+    return F.expr(binary_sql(quote(name))).alias(name)
+
+
+def _project(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.selectExpr(*[f"{exprs[c]} AS {quote(c)}" if c in exprs else quote(c)
+                           for c in df.columns])
 
 
 def recode_by_codebook(df: DataFrame, rules: dict[str, dict[str, list[float]]]) -> DataFrame:
     """Apply collected codebook rules to every column that has some; others pass."""
-    return df.select(*[recode_column(c, rules[c][ZERO], rules[c][MISSING]) if c in rules
-                       else F.col(c) for c in df.columns])
+    return _project(df, {c: recode_sql(c, r[ZERO], r[MISSING]) for c, r in rules.items()
+                         if c in df.columns})
 
 
 def recode_binary(df: DataFrame, binary: Iterable[str]) -> DataFrame:
-    binary = set(binary)
-    return df.select(*[recode_binary_column(c) if c in binary else F.col(c) for c in df.columns])
+    return _project(df, {c: binary_sql(quote(c)) for c in binary if c in df.columns})
 
 
 def apply_survey_rules(df: DataFrame, rules: dict[str, dict[str, list[float]]],
@@ -135,15 +153,11 @@ def apply_survey_rules(df: DataFrame, rules: dict[str, dict[str, list[float]]],
     if skip:
         return df
     binary = set(binary)
-    cols = []
+    exprs = {}
     for c in df.columns:
-        if c in rules and c in binary:
-            inner = recode_column(c, rules[c][ZERO], rules[c][MISSING])
-            cols.append(F.when(inner.isin(1.0, 2.0), inner - 1.0).alias(c))
-        elif c in rules:
-            cols.append(recode_column(c, rules[c][ZERO], rules[c][MISSING]))
-        elif c in binary:
-            cols.append(recode_binary_column(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+        inner = recode_sql(c, rules[c][ZERO], rules[c][MISSING]) if c in rules else None
+        if c in binary:
+            exprs[c] = binary_sql(inner or quote(c))
+        elif inner is not None:
+            exprs[c] = inner
+    return _project(df, exprs)

@@ -3,10 +3,10 @@
 Objective: ``lambda/2 |w|^2 + sum(omega max(0, 1 - y' x.w)) / N`` with
 ``y' = 2y - 1``.  The hinge is replaced by a Huber-smoothed hinge whose
 smoothing width shrinks geometrically; each width is solved by damped Newton
-steps (one pass for gradient and objective, one for the curvature), warm
-started from the previous width.  As the width goes to zero the minimiser
-converges to the hinge optimum, which is unique since the objective is
-strictly convex.
+steps, warm started from the previous width.  One pass per step returns the
+smoothed objective, its gradient, its curvature and the exact hinge
+objective.  As the width goes to zero the minimiser converges to the hinge
+optimum, unique because the objective is strictly convex.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codesweep.functions.linear import dot
-from codesweep.operators.gram import weighted_gram
-from codesweep.operators.logistic import _prepared
+from codesweep.functions import sqltext as sq
+from codesweep.operators.logistic import _prepared, _quiet_planning
 
 WIDTHS = [10.0 ** -k for k in range(0, 13)]
 
@@ -32,24 +31,27 @@ class SvmFit:
     loss: float
 
 
-def _margin(features: Sequence[str], w: np.ndarray, y: str) -> Column:
-    return (F.lit(2.0) * F.col(y) - 1.0) * dot(features, w)
-
-
-def _smoothed(features, w, y, delta, n_rows):
-    """Aggregates of the smoothed objective, its gradient and the hinge objective."""
-    m = _margin(features, w, y)
-    om = F.col("_omega")
-    gap = F.lit(1.0) - m
-    loss = (F.when(gap <= 0, F.lit(0.0))
-            .when(gap < delta, gap * gap / (2.0 * delta))
-            .otherwise(gap - delta / 2.0))
-    slope = F.when(gap <= 0, F.lit(0.0)).when(gap < delta, gap / delta).otherwise(F.lit(1.0))
-    ysign = F.lit(2.0) * F.col(y) - 1.0
-    aggs = [(F.sum(om * loss) / n_rows).alias("_obj"),
-            (F.sum(om * F.greatest(gap, F.lit(0.0))) / n_rows).alias("_hinge")]
-    aggs += [(-F.sum(om * slope * ysign * F.col(c)) / n_rows).alias(c) for c in features]
-    return aggs
+def _pass(design: DataFrame, features: Sequence[str], y: str, w: np.ndarray, delta: float):
+    d = len(features)
+    gap = f"(1D - (2D * {sq.quote(y)} - 1D) * {sq.dot(features, w)})"
+    dl = sq.num(delta)
+    smooth = (f"CASE WHEN {gap} <= 0D THEN 0D WHEN {gap} < {dl} THEN {gap} * {gap} / (2D * {dl}) "
+              f"ELSE {gap} - {dl} / 2D END")
+    slope = f"CASE WHEN {gap} <= 0D THEN 0D WHEN {gap} < {dl} THEN {gap} / {dl} ELSE 1D END"
+    curve = f"CASE WHEN {gap} > 0D AND {gap} < {dl} THEN 1D / {dl} ELSE 0D END"
+    ysign = f"(2D * {sq.quote(y)} - 1D)"
+    aggs = [f"sum(_omega * ({smooth})) AS obj", f"sum(_omega * greatest({gap}, 0D)) AS hinge"]
+    aggs += [f"sum(-_omega * ({slope}) * {ysign} * {sq.quote(c)}) AS g{j}"
+             for j, c in enumerate(features)]
+    aggs += [f"sum(_omega * ({curve}) * {sq.quote(features[i])} * {sq.quote(features[j])})"
+             f" AS h{i}_{j}" for i in range(d) for j in range(i, d)]
+    row = design.agg(*[F.expr(a) for a in aggs]).first()
+    grad = np.array([row[f"g{j}"] for j in range(d)], dtype=float)
+    hess = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
+    return float(row["obj"]), float(row["hinge"]), grad, hess
 
 
 def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
@@ -58,35 +60,30 @@ def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
     n_rows = float(design.agg(F.sum("_mult")).first()[0])
     d = len(features)
     w = np.zeros(d)
+    ridge = 0.5 * lambda_
 
     def evaluate(wv, delta):
-        row = design.agg(*_smoothed(features, wv, y, delta, n_rows)).first()
-        grad = np.array([row[c] for c in features], dtype=float) + lambda_ * wv
-        obj = float(row["_obj"]) + 0.5 * lambda_ * float(wv @ wv)
-        hinge = float(row["_hinge"]) + 0.5 * lambda_ * float(wv @ wv)
-        return obj, grad, hinge
-
-    hinge = float("nan")
-    for delta in WIDTHS:
-        obj, grad, hinge = evaluate(w, delta)
-        for _ in range(max_newton):
-            m = _margin(features, w, y)
-            gap = F.lit(1.0) - m
-            curv = design.select(*features, F.when((gap > 0) & (gap < delta),
-                                                   F.col("_omega") / (delta * n_rows))
-                                 .otherwise(F.lit(0.0)).alias("_h"))
-            hess = weighted_gram(curv, features, None, "_h").xtx + lambda_ * np.eye(d)
-            step = np.linalg.solve(hess, grad)
-            t = 1.0
-            while True:
-                trial = w - t * step
-                t_obj, t_grad, t_hinge = evaluate(trial, delta)
-                if t_obj <= obj + 1e-15 * max(1.0, abs(obj)) or t < 1e-8:
+        obj, hinge, grad, hess = _pass(design, features, y, wv, delta)
+        pen = ridge * float(wv @ wv)
+        return (obj / n_rows + pen, hinge / n_rows + pen, grad / n_rows + lambda_ * wv,
+                hess / n_rows + lambda_ * np.eye(d))
+
+    with _quiet_planning(design.sparkSession):
+        hinge = float("nan")
+        for delta in WIDTHS:
+            obj, hinge, grad, hess = evaluate(w, delta)
+            for _ in range(max_newton):
+                step = np.linalg.solve(hess, grad)
+                t = 1.0
+                while True:
+                    trial = w - t * step
+                    t_obj, t_hinge, t_grad, t_hess = evaluate(trial, delta)
+                    if t_obj <= obj + 1e-15 * max(1.0, abs(obj)) or t < 1e-8:
+                        break
+                    t *= 0.5
+                moved = float(np.max(np.abs(trial - w)))
+                w, obj, hinge, grad, hess = trial, t_obj, t_hinge, t_grad, t_hess
+                if moved < 1e-13 or float(np.max(np.abs(grad))) < 1e-13:
                     break
-                t *= 0.5
-            moved = float(np.max(np.abs(trial - w)))
-            w, obj, grad, hinge = trial, t_obj, t_grad, t_hinge
-            if moved < 1e-13 or float(np.max(np.abs(grad))) < 1e-13:
-                break
     design.unpersist()
     return SvmFit(list(features), w, hinge)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codesweep.functions.sqltext import quote as q
 from codesweep.tables import RECEIVED_AT, RESP_ID, answer_columns
 
 _LATEST_HI = "_latest_hi"
@@ -29,14 +30,16 @@ def null_nan(column: str) -> Column:
 
 
 def typed_answers(raw: DataFrame, keep_arrival: bool = True) -> DataFrame:
-    """Id, answers as DOUBLE with NaN turned into NULL, and optionally the arrival time."""
+    """Id, answers as DOUBLE with NaN turned into NULL, and optionally the arrival time.
+
+    Built as one SQL projection: plans over wide tables stay cheap to construct.
+    """
     answers = answer_columns(raw)
-    cols = [F.col(RESP_ID).cast("bigint").alias(RESP_ID)]
-    cols += [null_nan(c) if dict(raw.dtypes)[c] in ("double", "float")
-             else F.col(c).cast("double").alias(c) for c in answers]
+    cols = [f"CAST({q(RESP_ID)} AS BIGINT) AS {q(RESP_ID)}"]
+    cols += [f"nanvl(CAST({q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {q(c)}" for c in answers]
     if keep_arrival:
-        cols.append(F.col(RECEIVED_AT))
-    return raw.select(*cols)
+        cols.append(q(RECEIVED_AT))
+    return raw.selectExpr(*cols)
 
 
 def scan_features(spark: SparkSession, path: str) -> DataFrame:
@@ -52,18 +55,17 @@ def latest_sheets(typed: DataFrame) -> DataFrame:
     smallest one; the id is in conflict exactly when they differ.
     """
     answers = answer_columns(typed)
-    sheet = F.struct(*[F.col(c) for c in answers])
-    micros = F.unix_micros(F.col(RECEIVED_AT))
+    sheet = "struct(" + ", ".join(q(c) for c in answers) + ")"
+    micros = f"unix_micros({q(RECEIVED_AT)})"
     grouped = typed.groupBy(RESP_ID).agg(
-        F.max(F.struct(micros.alias("t"), sheet.alias("s"))).alias(_LATEST_HI),
-        F.min(F.struct((-micros).alias("t"), sheet.alias("s"))).alias(_LATEST_LO),
+        F.expr(f"max(struct({micros} AS t, {sheet} AS s))").alias(_LATEST_HI),
+        F.expr(f"min(struct(-{micros} AS t, {sheet} AS s))").alias(_LATEST_LO),
     )
-    hi, lo = F.col(_LATEST_HI), F.col(_LATEST_LO)
-    return grouped.select(
-        RESP_ID,
-        *[hi["s"][c].alias(c) for c in answers],
-        F.timestamp_micros(hi["t"]).alias(RECEIVED_AT),
-        (~hi["s"].eqNullSafe(lo["s"])).alias(CONFLICT),
+    return grouped.selectExpr(
+        q(RESP_ID),
+        *[f"{_LATEST_HI}.s.{q(c)} AS {q(c)}" for c in answers],
+        f"timestamp_micros({_LATEST_HI}.t) AS {q(RECEIVED_AT)}",
+        f"NOT ({_LATEST_HI}.s <=> {_LATEST_LO}.s) AS {CONFLICT}",
     )
 
 
