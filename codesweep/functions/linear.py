@@ -47,3 +47,21 @@ def log1p_exp(z: Column) -> Column:
 def log_loss_term(z: Column, y: Column) -> Column:
     """Per-row logistic loss ``log(1 + e^z) - y z`` for labels in {0, 1}."""
     return log1p_exp(z) - y * z
+
+
+def dot_exact(features: Sequence[Column | str], weights: Sequence[float],
+              precision: int = 38, scale: int = 12) -> Column:
+    """``x . w`` in DECIMAL arithmetic, exact for coded answers and decimal weights.
+
+    Used where a strict threshold decides: a score that is exactly on the
+    threshold must not be tipped either way by binary rounding.
+    """
+    from decimal import Decimal
+
+    dtype = f"decimal({precision - 10},{scale})"
+    terms = [col(c).cast(dtype) * F.lit(Decimal(repr(float(w))))
+             for c, w in zip(features, weights, strict=True)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total

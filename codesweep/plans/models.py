@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.functions.linear import dot, sigmoid
+from codesweep.functions.linear import dot, dot_exact, sigmoid
 from codesweep.operators import gram as gm
 from codesweep.operators import linear as lin
 from codesweep.operators import logistic as lg
@@ -197,24 +197,24 @@ def pca_transform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_ridge(spark: SparkSession, root: str) -> DataFrame:
-    z = dot(F4, [SCORE_W[f] for f in F4])
+    z = dot_exact(F4, [SCORE_W[f] for f in F4])
     return base.score_design(spark, root).select(
-        RESP_ID, z.alias("z"), (z > 0.5).cast("int").alias("prediction"))
+        RESP_ID, z.cast("double").alias("z"), (z > 0.5).cast("int").alias("prediction"))
 
 
 def predict_probability(spark: SparkSession, root: str) -> DataFrame:
-    z = dot(F4, [LOGIT_W[f] for f in F4])
+    z = dot_exact(F4, [LOGIT_W[f] for f in F4]).cast("double")
     return base.score_design(spark, root).select(RESP_ID, sigmoid(z).alias("probability"))
 
 
 def predict_logistic(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    z = dot(F4, [LOGIT_W[f] for f in F4])
+    z = dot_exact(F4, [LOGIT_W[f] for f in F4]).cast("double")
     return base.score_design(spark, root).select(
         RESP_ID, (sigmoid(z) > threshold).cast("int").alias("prediction"))
 
 
 def predict_svm(spark: SparkSession, root: str) -> DataFrame:
-    z = dot(F4, [SVM_W[f] for f in F4])
+    z = dot_exact(F4, [SVM_W[f] for f in F4])
     return base.score_design(spark, root).select(RESP_ID, (z > 0).cast("int").alias("prediction"))
 
 

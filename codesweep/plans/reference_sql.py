@@ -221,8 +221,8 @@ WHERE rk = 1 AND run_id IN (SELECT run_id FROM sweep_results WHERE init_state =
 SCORE_GRID = """
 WITH d AS (SELECT DISTINCT * FROM sweep_results WHERE model = 'ridge'),
 p AS (SELECT val_score,
-             CAST(list_filter(params, x -> x.name = 'reg_mul')[1].value AS DOUBLE) AS reg_mul,
-             CAST(list_filter(params, x -> x.name = 'pos_weight')[1].value AS DOUBLE)
+             CAST(list_filter(params, lambda x: x.name = 'reg_mul')[1].value AS DOUBLE) AS reg_mul,
+             CAST(list_filter(params, lambda x: x.name = 'pos_weight')[1].value AS DOUBLE)
                AS pos_weight
       FROM d)
 SELECT reg_mul, pos_weight, count(val_score) AS n, avg(val_score) AS mean_val_score
