@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codesweep.functions.hashing import HASH_BITS, position_hash
+from codesweep.session import cached
 
 POS = "pos"
 SPLIT = "split"
@@ -32,8 +33,11 @@ _B = "_bucket"
 
 def _with_total(df: DataFrame, key: str, salt: str, seed: int, bucket_bits: int) -> DataFrame:
     """``df`` plus ``pos`` (0-based rank by (hash, key)) and ``_total`` (row count)."""
-    hashed = (df.withColumn(_H, position_hash(key, salt, seed))
-              .withColumn(_B, F.shiftright(F.col(_H), HASH_BITS - bucket_bits).cast("int")))
+    # Counts and numbering both read the hashed rows: persist them so the
+    # upstream plan (deduplication, label join) runs once.
+    hashed = cached(df.withColumn(_H, position_hash(key, salt, seed))
+                    .withColumn(_B, F.shiftright(F.col(_H), HASH_BITS - bucket_bits)
+                                .cast("int")))
     counts = hashed.groupBy(_B).agg(F.count(F.lit(1)).alias("_c"))
     every = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
@@ -106,13 +110,15 @@ def systematic_sample(df: DataFrame, key: str, every: int = 50) -> DataFrame:
     return rank_by_key(df, key).where(F.col(POS) % every == 0).drop(POS)
 
 
-def rank_by_key(df: DataFrame, key: str, n_buckets: int = 1 << DEFAULT_BUCKET_BITS) -> DataFrame:
+def rank_by_key(df: DataFrame, key: str, n_ranges: int | None = None) -> DataFrame:
     """``df`` plus ``pos``: the 0-based rank by ``key`` (unique), computed per key range.
 
-    Key ranges come from ``repartitionByRange``'s sampled bounds, so each range
-    is numbered in its own task and offsets are a broadcast of range counts.
+    Key ranges come from ``repartitionByRange``'s sampled bounds (as many as
+    the session's shuffle partitions unless given), so each range is numbered
+    in its own task and offsets are a broadcast of range counts.
     """
-    ranged = df.repartitionByRange(n_buckets, key).withColumn(_B, F.spark_partition_id())
+    n_ranges = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_ranges, key).withColumn(_B, F.spark_partition_id())
     counts = ranged.groupBy(_B).agg(F.count(F.lit(1)).alias("_c"))
     every_ = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(_B, (F.sum("_c").over(every_) - F.col("_c")).alias("_offset"))

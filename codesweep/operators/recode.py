@@ -153,11 +153,20 @@ def apply_survey_rules(df: DataFrame, rules: dict[str, dict[str, list[float]]],
     if skip:
         return df
     binary = set(binary)
-    exprs = {}
-    for c in df.columns:
-        inner = recode_sql(c, rules[c][ZERO], rules[c][MISSING]) if c in rules else None
-        if c in binary:
-            exprs[c] = binary_sql(inner or quote(c))
-        elif inner is not None:
-            exprs[c] = inner
+    exprs = {c: survey_rule_sql(c, rules, binary) for c in df.columns
+             if c in rules or c in binary}
     return _project(df, exprs)
+
+
+def survey_rule_sql(name: str, rules: dict[str, dict[str, list[float]]], binary) -> str:
+    """SQL text of one answer after codebook recoding, then binary recoding."""
+    inner = recode_sql(name, rules[name][ZERO], rules[name][MISSING]) if name in rules else None
+    if name in binary:
+        return binary_sql(inner or quote(name))
+    return inner or quote(name)
+
+
+def codebook_sql(name: str, rules: dict[str, dict[str, list[float]]]) -> str:
+    """SQL text of one answer after codebook recoding only."""
+    r = rules.get(name)
+    return recode_sql(name, r[ZERO], r[MISSING]) if r else quote(name)

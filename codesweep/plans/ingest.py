@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from codesweep.sources import store
 from codesweep.tables import (OUTCOMES, RECEIVED_AT, RESP_ID, RESPONSES, SCORE_REQUESTS,
                               read_table, table_path)
 
-# Sheets received before this instant form the initial table of merge_corrections.
-MERGE_CUTOFF = "2026-07-01 00:00:00"
+# Sheets received before this instant (UTC) form the initial table of merge_corrections.
+MERGE_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 def scan_features_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +45,7 @@ def ingest_score_requests(spark: SparkSession, root: str, out: str | None = None
 def merge_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Initial table of sheets before the cutoff, then the later sheets merged in."""
     raw = read_table(spark, root, RESPONSES)
-    cutoff = F.to_timestamp(F.lit(MERGE_CUTOFF))
+    cutoff = F.timestamp_micros(F.lit(int(MERGE_CUTOFF.timestamp()) * 1_000_000))
     path = out or store.scratch_dir(spark, "responses-merged")
     store.write_current(raw.where(F.col(RECEIVED_AT) < cutoff), path)
     store.merge_batch(spark, path, raw.where(~(F.col(RECEIVED_AT) < cutoff)))

@@ -254,3 +254,18 @@ s AS (SELECT run_id, variant, split, CAST(unnest(range(0, mx + 1)) AS INTEGER) A
 SELECT s.run_id, s.variant, s.split, s.step FROM s
 WHERE NOT EXISTS (SELECT 1 FROM train_history t WHERE t.run_id = s.run_id
                   AND t.variant = s.variant AND t.split = s.split AND t.step = s.step)"""
+
+CLASSIFY_CODEBOOK = r"""
+WITH d AS (SELECT DISTINCT var_name, code, description FROM codebook),
+a AS (SELECT var_name, regexp_replace(code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS code,
+             regexp_replace(description, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS t FROM d),
+r AS (SELECT var_name, code,
+             CASE WHEN starts_with(t, 'None') OR starts_with(t, 'Not at any time')
+                       OR starts_with(t, 'Never') THEN 'zero'
+                  WHEN contains(t, 'Refused') OR contains(t, 'Don''t know') THEN 'missing'
+             END AS action
+      FROM a)
+SELECT var_name, CAST(code AS DOUBLE) AS code,
+       CASE WHEN bool_or(action = 'zero') THEN 'zero' ELSE 'missing' END AS action
+FROM r WHERE action IS NOT NULL AND regexp_full_match(code, '[+-]?[0-9]+')
+GROUP BY var_name, CAST(code AS DOUBLE)"""

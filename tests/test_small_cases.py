@@ -139,3 +139,25 @@ def test_gram_paths_agree(spark):
     wide = gm._arrow_grams(df, ["a", "b"], "y", "w", [])[()]
     assert np.allclose(small.xtx, wide.xtx) and np.allclose(small.xty, wide.xty)
     assert small.n == wide.n == 40
+
+
+def _hinge_objective(x, y, om, w, lam):
+    margin = (2 * y - 1) * (x @ w)
+    return 0.5 * lam * float(w @ w) + float(om @ np.maximum(0.0, 1.0 - margin)) / len(y)
+
+
+def test_svm_reaches_hinge_optimum(spark):
+    from codesweep.operators import svm
+
+    rng = np.random.default_rng(3)
+    x = np.column_stack([np.ones(300), rng.integers(1, 6, 300), rng.integers(1, 25, 300)])
+    y = (rng.random(300) < 0.2 + 0.05 * x[:, 1]).astype(float)
+    om = np.where(y == 1, 4.0, 1.0)
+    df = spark.createDataFrame([(*map(float, r), float(t), float(o)) for r, t, o in zip(x, y, om)],
+                               "c double, a double, b double, y double, om double")
+    fit = svm.fit_svm(df, ["c", "a", "b"], lambda_=0.1, weight="om")
+    best = _hinge_objective(x, y, om, fit.w, 0.1)
+    assert fit.loss == pytest.approx(best, rel=1e-9)
+    for _ in range(200):
+        step = rng.normal(size=3) * 1e-3
+        assert _hinge_objective(x, y, om, fit.w + step, 0.1) >= best - 1e-9
