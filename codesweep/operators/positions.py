@@ -113,12 +113,21 @@ def systematic_sample(df: DataFrame, key: str, every: int = 50) -> DataFrame:
 def rank_by_key(df: DataFrame, key: str, n_ranges: int | None = None) -> DataFrame:
     """``df`` plus ``pos``: the 0-based rank by ``key`` (unique), computed per key range.
 
-    Key ranges come from ``repartitionByRange``'s sampled bounds (as many as
-    the session's shuffle partitions unless given), so each range is numbered
-    in its own task and offsets are a broadcast of range counts.
+    Range bounds are approximate quantiles of the key (one small aggregate,
+    ``n_ranges - 1`` values on the driver).  A row's range is the number of
+    bounds below its key, a pure and monotone function of the key, so the
+    per-range counts and the numbering inside each range always agree and the
+    ranks are exact whatever the quantiles turn out to be.
     """
     n_ranges = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, key).withColumn(_B, F.spark_partition_id())
+    rows = cached(df)
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = rows.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()["b"] if probs \
+        else None
+    key_type = rows.schema[key].dataType
+    edges = F.array(*[F.lit(b).cast(key_type) for b in sorted(set(bounds or []))]) if bounds \
+        else F.array().cast(f"array<{key_type.simpleString()}>")
+    ranged = rows.withColumn(_B, F.size(F.filter(edges, lambda b: b < F.col(key))))
     counts = ranged.groupBy(_B).agg(F.count(F.lit(1)).alias("_c"))
     every_ = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(_B, (F.sum("_c").over(every_) - F.col("_c")).alias("_offset"))

@@ -12,7 +12,8 @@ from codesweep.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="codesweep-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="codesweep-tests", shuffle_partitions=8,
+                            extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="codesweep-test-ckpt-")
