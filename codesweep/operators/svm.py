@@ -55,7 +55,8 @@ def _pass(design: DataFrame, features: Sequence[str], y: str, w: np.ndarray, del
 
 
 def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
-            weight: str | None = None, y: str = "y", max_newton: int = 50) -> SvmFit:
+            weight: str | None = None, y: str = "y", max_newton: int = 50,
+            widths: Sequence[float] = WIDTHS, tol: float = 1e-13) -> SvmFit:
     design = _prepared(df, features, y, weight)
     n_rows = float(design.agg(F.sum("_mult")).first()[0])
     d = len(features)
@@ -70,7 +71,7 @@ def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
 
     with _quiet_planning(design.sparkSession):
         hinge = float("nan")
-        for delta in WIDTHS:
+        for delta in widths:
             obj, hinge, grad, hess = evaluate(w, delta)
             for _ in range(max_newton):
                 step = np.linalg.solve(hess, grad)
@@ -83,7 +84,7 @@ def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
                     t *= 0.5
                 moved = float(np.max(np.abs(trial - w)))
                 w, obj, hinge, grad, hess = trial, t_obj, t_hinge, t_grad, t_hess
-                if moved < 1e-13 or float(np.max(np.abs(grad))) < 1e-13:
+                if moved < tol or float(np.max(np.abs(grad))) < tol:
                     break
     design.unpersist()
     return SvmFit(list(features), w, hinge)
