@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.llm import packing, quality_rules, storage, token_blocks, toxicity, url_filter, warc
+from codesweep.llm import (packing, pii, quality_rules, storage, token_blocks, toxicity, url_filter,
+                           warc)
 from codesweep.tables import read_table
 
 URL_RULES = [
@@ -72,3 +73,12 @@ def url_verdicts(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     """Verdict on each page's URL by ``URL_RULES``, else by the classifier."""
     return url_filter.judge(urls.select("page_id", "url"), labelled, URL_RULES).select(
         "page.page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data and secrets in every document."""
+    found = pii.find(read_table(spark, root, "documents"))
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}')))").alias(f"n_{kind}")
+              for kind in pii.PATTERNS]
+    return found.select("document.doc_id", *counts, F.sha2(pii.written("base"), 256)
+                        .alias("base_sha256"), pii.written("spans").alias("spans"))

@@ -111,8 +111,8 @@ def cut_and_count(docs: DataFrame, tokenizer_path: str, capacity: int, unit: int
         part, seen, step = TaskContext.get().partitionId(), {}, capacity * tokens.ID_BYTES
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
                 for at in range(0, len(ids), step):
                     piece = ids[at:at + step]
                     length = len(piece) // tokens.ID_BYTES

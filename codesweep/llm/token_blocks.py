@@ -156,10 +156,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
             totals[1] += len(joined)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text_ids in zip(batch["doc_id"], encode(batch["text"])):
                 out = out or storage.OutputFile(folder, f"ids-{number:06d}.pfr")
                 names.append(None if pd.isna(doc_id) else int(doc_id))
-                ids.append(encode(text) + end)
+                ids.append(text_ids + end)
                 lengths.append(len(ids[-1]) // tokens.ID_BYTES)
                 held += lengths[-1]
                 if held >= SEGMENT_IDS:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_loaded: dict[tuple[str, int], "TextEncoder"] = {}
+CHUNK_CHARS = 8_000_000
+MEMO_WORDS = 1_200_000
+#: Letters, then ASCII punctuation other than an apostrophe, which may join letters to a token.
+LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+_loaded: dict[str, "TextEncoder"] = {}
 
 
 class TextEncoder:
@@ -16,42 +24,74 @@ class TextEncoder:
 
     Many vocabularies drop white space and never join what it separates.  For
     these the ids of a text are those of its words in turn, and most words
-    repeat, so each is encoded once while it stays in the memo.  Other
-    vocabularies get whole texts.
+    repeat, so each is encoded once while it stays in the memo.  If the
+    vocabulary also ignores case and cuts off punctuation, forms of one word
+    share its ids.  Other vocabularies get whole texts.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = MEMO_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.memo: dict[str, bytes] = {"": b""}
         probe = "Ab, c'd 12\nx  y "
-        apart = [i for w in probe.split() for i in self._ids(w)]
-        self.by_word = self._ids(probe) == apart
+        self.by_word = self.ids(probe) == [i for w in probe.split() for i in self.ids(w)]
+        self.by_stem = self.ids("Talking,") == self.ids("talking") + self.ids(",")
 
-    def _ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: Sequence[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-        self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+    def _parts(self, word: str) -> tuple[str, ...]:
+        found = LETTERS_AND_MARKS.fullmatch(word) if self.by_stem else None
+        # The lower case of a capital sigma depends on its place.
+        return (found[1].lower(), found[2]) if found and "Σ" not in word else (word,)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return np.array(self._ids(text), "<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.memo)
+    def _learn(self, words: list[str]) -> None:
+        memo, parts = self.memo, [self._parts(w) for w in words]
+        new = list(set(chain.from_iterable(parts)).difference(memo))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        joined = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        start = 0
+        for word, ids in zip(new, found):
+            end = start + ID_BYTES * len(ids)
+            memo[word] = joined[start:end]
+            start = end
+        for word, some in zip(words, parts):
+            if len(some) > 1:
+                memo[word] = memo[some[0]] + memo[some[1]]
+
+    def _encode_chunk(self, texts: list[str]) -> Iterator[bytes]:
+        spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        split = pc.split_pattern(spaced, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.memo]
+        if len(self.memo) + len(new) > self.max_words:
+            self.memo, new = {"": b""}, words
         if new:
-            if len(self.memo) + len(new) > self.max_words:
-                self.memo = {"": b""}
-                new = set(words) - {""}
-            self._learn(list(new))
-        return b"".join(map(self.memo.__getitem__, words))
+            self._learn(new)
+        known = list(map(self.memo.__getitem__, words))
+        codes, bounds = coded.indices.to_numpy(), split.offsets.to_numpy()
+        for start, end in zip(bounds, bounds[1:]):
+            yield b"".join(map(known.__getitem__, codes[start:end].tolist()))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            yield from (np.array(self.ids(t), "<u4").tobytes() for t in texts)
+            return
+        chunk, held = [], 0
+        for text in texts:
+            chunk.append(text)
+            held += len(text)
+            if held >= CHUNK_CHARS:
+                yield from self._encode_chunk(chunk)
+                chunk, held = [], 0
+        if chunk:
+            yield from self._encode_chunk(chunk)
 
 
-def encoder(path: str, max_words: int = 400_000) -> TextEncoder:
+def encoder(path: str) -> TextEncoder:
     """The encoder of this process for ``path``; its memo outlives single tasks."""
-    key = (path, max_words)
-    if key not in _loaded:
-        _loaded[key] = TextEncoder(path, max_words)
-    return _loaded[key]
+    if path not in _loaded:
+        _loaded[path] = TextEncoder(path)
+    return _loaded[path]
