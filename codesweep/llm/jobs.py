@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.llm import (packing, pii, quality_rules, storage, token_blocks, toxicity, url_filter,
-                           warc)
+from codesweep.llm import (packing, pii, quality_rules, similar_texts, storage, token_blocks, toxicity,
+                           url_filter, warc)
 from codesweep.tables import read_table
 
 URL_RULES = [
@@ -82,3 +82,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
               for kind in pii.PATTERNS]
     return found.select("document.doc_id", *counts, F.sha2(pii.written("base"), 256)
                         .alias("base_sha256"), pii.written("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of similar texts and number of links of every document."""
+    return similar_texts.similar_texts(read_table(spark, root, "documents")).drop("text_key")
