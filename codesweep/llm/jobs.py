@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.llm import (packing, pii, quality_rules, similar_texts, storage, token_blocks, toxicity,
-                           url_filter, warc)
+from codesweep.llm import (decontaminate, packing, pii, quality_rules, similar_texts, storage,
+                           token_blocks, toxicity, url_filter, warc)
 from codesweep.tables import read_table
 
 URL_RULES = [
@@ -87,3 +87,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of similar texts and number of links of every document."""
     return similar_texts.similar_texts(read_table(spark, root, "documents")).drop("text_key")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with its place and the edits it took."""
+    found = decontaminate.find_passages(read_table(spark, root, "documents"),
+                                        read_table(spark, root, "benchmark"))
+    return found.select("document.doc_id", F.inline("passages"))
