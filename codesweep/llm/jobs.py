@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.llm import (decontaminate, packing, pii, quality_rules, similar_texts, storage,
-                           token_blocks, toxicity, url_filter, warc)
+from codesweep.llm import (decontaminate, packing, pii, quality_rules, repeated_spans,
+                           similar_texts, storage, token_blocks, toxicity, url_filter, warc)
 from codesweep.tables import read_table
 
 URL_RULES = [
@@ -86,7 +86,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of similar texts and number of links of every document."""
-    return similar_texts.similar_texts(read_table(spark, root, "documents")).drop("text_key")
+    return similar_texts.similar_texts(read_table(spark, root, "documents")).select(
+        "doc_id", "class_id", "n_links")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +95,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.find_passages(read_table(spark, root, "documents"),
                                         read_table(spark, root, "benchmark"))
     return found.select("document.doc_id", F.inline("passages"))
+
+
+def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings."""
+    return repeated_spans.remove_repeats(read_table(spark, root, "documents"))

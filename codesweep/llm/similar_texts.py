@@ -209,8 +209,28 @@ def similar_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8,
     least = known.groupBy("component").agg(F.min("least_id").alias("class_id"))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     facts = (known.join(least, "component").join(counted, "node", "left").select(
-        "node", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1)
+        "node", "component", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1)
         .alias("n_links")))
     return table.select("doc_id", "text_key", "node").join(facts, "node", "left").select(
         "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-        .alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key")
+        .alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key",
+        F.col("component").alias("class_key"))
+
+
+def keep_one(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Rows of ``docs`` without all but the first document of each class of similar texts.
+
+    The first is the one with the least ``doc_id``.  Texts without words stay;
+    of rows with equal id and text one stays.
+    """
+    found = similar_texts(docs, words, threshold)
+    first = (found.where("class_key IS NOT NULL").groupBy("class_key")
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*"))
+    alone = found.where("class_key IS NULL").select("doc_id", "text_key")
+    chosen = storage.stored(first.unionByName(alone).distinct(), "chosen").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_chosen"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    rows = docs.select(row, F.col("doc_id").alias("_doc"), text_key().alias("_key"))
+    return (rows.join(chosen, F.col("_doc").eqNullSafe(F.col("_id"))
+                      & (F.col("_key") == F.col("_chosen")), "left_semi")
+            .dropDuplicates(["_doc", "_key"]).select("_row.*"))
