@@ -4,8 +4,9 @@ Objective: ``lambda/2 |w|^2 + sum(omega max(0, 1 - y' x.w)) / N`` with
 ``y' = 2y - 1``.  The hinge is replaced by a Huber-smoothed hinge whose
 smoothing width shrinks geometrically; each width is solved by damped Newton
 steps, warm started from the previous width.  One pass per step returns the
-smoothed objective, its gradient, its curvature and the exact hinge
-objective.  As the width goes to zero the minimiser converges to the hinge
+smoothed objective, its gradient, its curvature and the exact hinge objective.
+If the full step does not lower the objective, one more pass judges all shorter
+lengths together; a width ends once none of them does.  As the width goes to zero the minimiser converges to the hinge
 optimum, unique because the objective is strictly convex.
 """
 
@@ -22,6 +23,7 @@ from codesweep.functions import sqltext as sq
 from codesweep.operators.logistic import _prepared, _quiet_planning
 
 WIDTHS = [10.0 ** -k for k in range(0, 13)]
+STEP_LENGTHS = [0.5 ** k for k in range(1, 28)]
 
 
 @dataclass
@@ -31,12 +33,27 @@ class SvmFit:
     loss: float
 
 
+def _gap(features: Sequence[str], y: str, w: np.ndarray) -> str:
+    return f"(1D - (2D * {sq.quote(y)} - 1D) * {sq.dot(features, w)})"
+
+
+def _smooth(gap: str, delta: float) -> str:
+    dl = sq.num(delta)
+    return (f"CASE WHEN {gap} <= 0D THEN 0D WHEN {gap} < {dl} THEN {gap} * {gap} / (2D * {dl}) "
+            f"ELSE {gap} - {dl} / 2D END")
+
+
+def _objectives(design: DataFrame, features: Sequence[str], y: str, points: Sequence[np.ndarray],
+                delta: float) -> np.ndarray:
+    """Sum of the smoothed hinge at each of ``points``, in one pass."""
+    sums = [F.expr(f"sum(_omega * ({_smooth(_gap(features, y, w), delta)}))") for w in points]
+    return np.array(design.agg(*sums).first(), dtype=float)
+
+
 def _pass(design: DataFrame, features: Sequence[str], y: str, w: np.ndarray, delta: float):
     d = len(features)
-    gap = f"(1D - (2D * {sq.quote(y)} - 1D) * {sq.dot(features, w)})"
-    dl = sq.num(delta)
-    smooth = (f"CASE WHEN {gap} <= 0D THEN 0D WHEN {gap} < {dl} THEN {gap} * {gap} / (2D * {dl}) "
-              f"ELSE {gap} - {dl} / 2D END")
+    gap, dl = _gap(features, y, w), sq.num(delta)
+    smooth = _smooth(gap, delta)
     slope = f"CASE WHEN {gap} <= 0D THEN 0D WHEN {gap} < {dl} THEN {gap} / {dl} ELSE 1D END"
     curve = f"CASE WHEN {gap} > 0D AND {gap} < {dl} THEN 1D / {dl} ELSE 0D END"
     ysign = f"(2D * {sq.quote(y)} - 1D)"
@@ -75,15 +92,22 @@ def fit_svm(df: DataFrame, features: Sequence[str], lambda_: float,
             obj, hinge, grad, hess = evaluate(w, delta)
             for _ in range(max_newton):
                 step = np.linalg.solve(hess, grad)
-                t = 1.0
-                while True:
-                    trial = w - t * step
-                    t_obj, t_hinge, t_grad, t_hess = evaluate(trial, delta)
-                    if t_obj <= obj + 1e-15 * max(1.0, abs(obj)) or t < 1e-8:
+                # Below the rounding of a sum nothing is left to gain.
+                if 0.5 * float(grad @ step) <= 1e-15 * abs(obj):
+                    break
+                trial = w - step
+                sums = evaluate(trial, delta)
+                if not sums[0] < obj:
+                    trials = [w - t * step for t in STEP_LENGTHS]
+                    reached = _objectives(design, features, y, trials, delta) / n_rows \
+                        + [ridge * float(v @ v) for v in trials]
+                    best = int(np.argmin(reached))
+                    if not reached[best] < obj - 1e-15 * abs(obj):
                         break
-                    t *= 0.5
+                    trial = trials[best]
+                    sums = evaluate(trial, delta)
                 moved = float(np.max(np.abs(trial - w)))
-                w, obj, hinge, grad, hess = trial, t_obj, t_hinge, t_grad, t_hess
+                w, (obj, hinge, grad, hess) = trial, sums
                 if moved < tol or float(np.max(np.abs(grad))) < tol:
                     break
     design.unpersist()

@@ -69,15 +69,19 @@ def design_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return df.select(RESP_ID, *extra, F.lit(1.0).alias(CONST), *DESIGN_RANGES)
 
 
+def design_of(rows: DataFrame, *extra: str) -> DataFrame:
+    """(resp_id, *extra, y, weight, c, genhlth, sleptim1, ageg5yr) of the labelled ``rows``
+    whose three answers lie in their code ranges."""
+    return in_design_ranges(rows).select(RESP_ID, *extra, "y", class_weight().alias(WEIGHT),
+                                         F.lit(1.0).alias(CONST), *DESIGN_RANGES)
+
+
 def small_design(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
-    """(resp_id, split, pos, y, weight, c, genhlth, sleptim1, ageg5yr) of labelled rows
-    whose three answers lie in their code ranges; optionally one split only."""
-    rows = in_design_ranges(labelled_split(spark, root))
+    """``design_of`` the labelled respondents, with ``split`` and ``pos``; optionally one split."""
+    rows = labelled_split(spark, root)
     if split is not None:
         rows = rows.where(F.col(positions.SPLIT) == split)
-    return rows.select(RESP_ID, positions.SPLIT, positions.POS, "y",
-                       class_weight().alias(WEIGHT), F.lit(1.0).alias(CONST),
-                       *DESIGN_RANGES)
+    return design_of(rows, positions.SPLIT, positions.POS)
 
 
 def score_design(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ executor never forces the whole preparation to be recomputed.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,5 +79,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def cached(df: DataFrame) -> DataFrame:
-    """Persist ``df`` for a handful of passes (lost blocks are recomputed)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write ``df`` to a new table in the shared checkpoint folder and return a scan of it.
+
+    For rows that several steps of one computation read.  Each call computes
+    them anew, so a changed input is seen, and nothing stays in memory.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/rows-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
