@@ -20,6 +20,15 @@ def _contract(arcs: DataFrame) -> DataFrame:
     return linked.unionByName(least.select("a", F.col("least").alias("b")))
 
 
+def _only_stars(arcs: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` and no ``b`` is itself an ``a``."""
+    heads = arcs.select(F.col("b").alias("a"), F.lit(2).alias("n")).distinct()
+    counted = arcs.select("a", F.lit(1).alias("n")).unionByName(heads)
+    # 1 for a leaf, 2 for a centre; anything else mixes the two or repeats a leaf.
+    return counted.groupBy("a").agg(F.sum("n").alias("n")).where("n > 2").isEmpty() and \
+        arcs.groupBy("a").count().where("count > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (``a``, ``b``).
 
@@ -27,12 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then smaller ones, to the least neighbour; the number of passes
     grows with the logarithm of the size, and no step gathers a component.
     """
-    current, before = storage.stored(_oriented(edges), "edges"), None
-    while True:
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
-        if state == before:
-            break
-        before = state
+    current = storage.stored(_oriented(edges), "edges")
+    while not _only_stars(current):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(
             "a", F.least("a", "least").alias("least"))
