@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,10 @@ ID_BYTES = 4
 CHUNK_CHARS = 8_000_000
 MEMO_WORDS = 1_200_000
 #: Letters, then ASCII punctuation other than an apostrophe, which may join letters to a token.
-LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+LETTERS_AND_MARKS = r"^(?P<letters>\pL+)(?P<marks>[!-&(-/:-@\[-^`{-~]*)$"
+#: Stands between words that are encoded in one call; words that hold it are encoded alone.
+FENCE = "~"
+LINE_WORDS = 200
 _loaded: dict[str, "TextEncoder"] = {}
 
 
@@ -40,24 +44,47 @@ class TextEncoder:
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        found = LETTERS_AND_MARKS.fullmatch(word) if self.by_stem else None
+    def _parts(self, words: list[str]) -> tuple[list[str], list[str]]:
+        """What comes before the closing punctuation of each word, and that punctuation."""
+        if not self.by_stem:
+            return words, [""] * len(words)
+        whole = pa.array(words, pa.large_string())
+        found = pc.extract_regex(whole, LETTERS_AND_MARKS)
         # The lower case of a capital sigma depends on its place.
-        return (found[1].lower(), found[2]) if found and "Σ" not in word else (word,)
+        usable = pc.and_(pc.is_valid(found), pc.invert(pc.match_substring(whole, "Σ")))
+        letters = pc.ascii_lower(pc.struct_field(found, "letters"))
+        columns = (pc.if_else(usable, letters, whole),
+                   pc.if_else(usable, pc.struct_field(found, "marks"), ""))
+        stems, marks = (c.to_numpy(zero_copy_only=False).tolist() for c in columns)
+        return stems, marks
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word, many words to a call where a fence can part them."""
+        fence = self.ids(FENCE)
+        if len(fence) != 1:
+            lines = words
+        else:
+            lines = [f" {FENCE} ".join(words[i:i + LINE_WORDS])
+                     for i in range(0, len(words), LINE_WORDS)]
+        coded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        for line in coded:
+            ids = np.array(line.ids, "<u4")
+            cuts = np.flatnonzero(ids == fence[0]).tolist() if len(fence) == 1 else []
+            raw, start = ids.tobytes(), 0
+            for cut in cuts:
+                yield raw[ID_BYTES * start:ID_BYTES * cut]
+                start = cut + 1
+            yield raw[ID_BYTES * start:]
 
     def _learn(self, words: list[str]) -> None:
-        memo, parts = self.memo, [self._parts(w) for w in words]
-        new = list(set(chain.from_iterable(parts)).difference(memo))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        joined = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        start = 0
-        for word, ids in zip(new, found):
-            end = start + ID_BYTES * len(ids)
-            memo[word] = joined[start:end]
-            start = end
-        for word, some in zip(words, parts):
-            if len(some) > 1:
-                memo[word] = memo[some[0]] + memo[some[1]]
+        memo, (stems, marks) = self.memo, self._parts(words)
+        new = set(chain(stems, marks)).difference(memo)
+        fenced = [w for w in new if FENCE in w]
+        plain = list(new.difference(fenced))
+        memo.update(zip(plain, self._encode_words(plain), strict=True))
+        memo.update((w, np.array(self.ids(w), "<u4").tobytes()) for w in fenced)
+        memo.update(zip(words, map(add, map(memo.__getitem__, stems),
+                                   map(memo.__getitem__, marks))))
 
     def _encode_chunk(self, texts: list[str]) -> Iterator[bytes]:
         spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
@@ -70,9 +97,16 @@ class TextEncoder:
         if new:
             self._learn(new)
         known = list(map(self.memo.__getitem__, words))
+        table = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // ID_BYTES
+        firsts = np.cumsum(sizes, dtype=np.int32) - sizes
         codes, bounds = coded.indices.to_numpy(), split.offsets.to_numpy()
         for start, end in zip(bounds, bounds[1:]):
-            yield b"".join(map(known.__getitem__, codes[start:end].tolist()))
+            own = codes[start:end]
+            counts = sizes[own]
+            before = np.cumsum(counts, dtype=np.int32) - counts
+            at = np.repeat(firsts[own] - before, counts)
+            yield table[at + np.arange(len(at), dtype=np.int32)].tobytes()
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -93,5 +127,7 @@ class TextEncoder:
 def encoder(path: str) -> TextEncoder:
     """The encoder of this process for ``path``; its memo outlives single tasks."""
     if path not in _loaded:
+        # Each task has a core of its own; threads of the library would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _loaded[path] = TextEncoder(path)
     return _loaded[path]
