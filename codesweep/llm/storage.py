@@ -57,6 +57,15 @@ def open_input(folder: str, name: str):
     return system.open_input_stream(posixpath.join(root, name))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Deal the rows of a manifest over as many tasks as there are files.
+
+    A stated number of partitions stays as it is; Spark would merge others,
+    whose rows are few and small, into one task that reads every file.
+    """
+    return files.repartition(max(1, files.count()))
+
+
 def commit(written: DataFrame, folder: str) -> DataFrame:
     """Move finished files to their names and return the manifest, one row per file.
 

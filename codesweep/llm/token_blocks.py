@@ -182,8 +182,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Documents of the files: ``doc_id``, ``start`` (ids before it), ``ids`` (binary, u32)."""
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
-    files = (manifest.select("name", F.coalesce(F.sum("n_ids").over(before), F.lit(0))
-                             .alias("first")).repartition("name"))
+    files = storage.spread(manifest.select(
+        "name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first")))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -158,4 +158,4 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
         out = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
         return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return manifest.select("name").repartition("name").mapInPandas(read, RECORD)
+    return storage.spread(manifest.select("name")).mapInPandas(read, RECORD)
