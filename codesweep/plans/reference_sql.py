@@ -269,3 +269,17 @@ SELECT var_name, CAST(code AS DOUBLE) AS code,
        CASE WHEN bool_or(action = 'zero') THEN 'zero' ELSE 'missing' END AS action
 FROM r WHERE action IS NOT NULL AND regexp_full_match(code, '[+-]?[0-9]+')
 GROUP BY var_name, CAST(code AS DOUBLE)"""
+
+HYPERPARAMETER_GRIDS = """
+WITH r AS (SELECT row_number() OVER () AS id, model, params,
+                  CASE WHEN NOT isnan(val_score) THEN val_score END AS score
+           FROM (SELECT DISTINCT * FROM sweep_results)),
+e AS (SELECT id, model, score, unnest(params) AS p FROM r),
+v AS (SELECT id, model, score, p.name AS name, TRY_CAST(p.value AS DOUBLE) AS value FROM e),
+usable AS (SELECT id FROM v GROUP BY id
+           HAVING count(*) = count(DISTINCT name) AND count(*) = count(value))
+SELECT a.model, a.name AS x_name, a.value AS x_value, b.name AS y_name, b.value AS y_value,
+       count(a.score) AS n, avg(a.score) AS mean_val_score
+FROM v a JOIN v b ON a.id = b.id AND a.name < b.name JOIN usable u ON a.id = u.id
+GROUP BY ALL
+"""
