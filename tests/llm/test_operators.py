@@ -193,6 +193,22 @@ def test_formats_equal_plain_patterns(spark, docs):
     assert pii.redact(docs).columns == docs.columns
 
 
+def test_values_after_telling_words_are_redacted(spark):
+    # These credentials are made up for the test.
+    secrets = {'say token = "%s" now' % ("0a1b2c3d4e" * 4): 'say token = "[SECRET]" now',
+               "password=correcthorse, then": "password=[SECRET], then",
+               "{'api_key' : 'two words!'}": "{'api_key' : '[SECRET]'}",
+               "if secret == x1y2: 7 tokens": "if secret == [SECRET]: 7 tokens",
+               "passwd: a=b&c=d9": "passwd: [SECRET]",
+               'token = "" and no secret': 'token = "" and no secret'}
+    hashes = [f"{prose(i, 5)} token = \"{hashlib.sha1(bytes([i])).hexdigest()}\" {i} {prose(i, 5)}"
+              for i in range(60)]
+    table = spark.createDataFrame(list(enumerate([*secrets, *hashes])), "doc_id long, text string")
+    redacted = [r["text"] for r in pii.redact(table).orderBy("doc_id").collect()]
+    assert redacted[:len(secrets)] == list(secrets.values())
+    assert all('token = "[SECRET]"' in text for text in redacted[len(secrets):])
+
+
 def test_statistics_equal_a_plain_count(texts):
     def repeated(words):
         runs = Counter(zip(words, words[1:], words[2:]))
