@@ -113,15 +113,15 @@ class Benchmark:
     def size(words: list[str]) -> int:
         return 1 << (len(words).bit_length() - 1)
 
-    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item number, word where it would start) without repeats."""
+    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item number, word where it would start, word of the common window) without repeats."""
         found = set()
         for walk in range(WALKS):
             for size, keys in window_keys(ids, self.sizes, walk).items():
                 seen, items = self.table[size, walk]
                 for at in np.flatnonzero(seen[keys >> np.uint64(48)]):
                     for number, offset in items.get(int(keys[at]), ()):
-                        found.add((number, int(at) - offset))
+                        found.add((number, int(at) - offset, int(at)))
         return iter(sorted(found))
 
     def search(self, texts: list[str]) -> list[list[list[int | None]]]:
@@ -131,8 +131,8 @@ class Benchmark:
         out: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         if self.items and starts[-1]:
             ids = word_ids([w for words in split for w in words])
-            for number, at in self.candidates(ids):
-                doc = int(np.searchsorted(starts, max(at, 0), "right")) - 1
+            for number, at, window in self.candidates(ids):
+                doc = int(np.searchsorted(starts, window, "right")) - 1
                 best, item = out[doc].get(number), self.items[number][1]
                 if best and best[0] == 0:
                     continue

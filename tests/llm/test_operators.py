@@ -164,6 +164,15 @@ def test_passages_are_found_with_edits(spark, empty):
     assert decontaminate.find_passages(docs, items.limit(0)).where("size(passages) > 0").count() == 0
 
 
+def test_passages_cut_at_the_start_are_found_in_their_text():
+    items = [(n, prose(n, n).split()) for n in (40, 59)]
+    benchmark = decontaminate.Benchmark(items)
+    texts = [" ".join([*words[cut:], prose(1000 + cut, 30)]) for _, words in items for cut in range(1, 8)]
+    want = [[[n, 0, n - cut, cut]] for n, _ in items for cut in range(1, 8)]
+    assert benchmark.search(texts) == want
+    assert [benchmark.search([text])[0] for text in texts] == want
+
+
 PII_TEXTS = ["a@b.com_x@y.z x@y@z.com.", "1.2.3.4.5 999.1.1.1 0001.2.3.4", "4111 1111 1111 1111 5",
              "+1 (988) 555-2485) +12 +123456789012345678", "é𝒳 a.b@c.de 𝒳 f@g.h", "@@@ ...",
              "4111111111111111, 10.0.0.1 and c@d.ef", "9" * 9000 + " 1" * 3000]
