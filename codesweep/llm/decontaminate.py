@@ -4,8 +4,9 @@ A random walk turns a run of words into a sequence in which few edits change
 few places (the CGK embedding): at each step it emits the current word, and a
 random bit of that word and step decides whether to move on.  A few sampled
 places of that sequence form a key.  Every word of every document starts a
-window; windows whose key equals an item's are candidates, several independent
-walks make a miss unlikely, and an exact edit distance over words decides.
+window; windows whose key equals that of a window of an item are candidates, and
+an exact edit distance over words decides.  Independent walks are added until
+made-up items with as many edits as allowed are found with the stated recall.
 
 Walks that meet at the same step go on together, so the windows of a text share
 most of their steps.
@@ -13,7 +14,6 @@ most of their steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,8 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh3_64_intdigest
 
-WALKS = 4
 PLACES = 4
+#: Share of the items with the most edits allowed that the walks must find.
+RECALL = 0.99
+TRIALS = 3000
+MOST_WALKS = 256
+ITEM_WINDOWS = 32
+SEEN_BITS = 20
 BATCH_WORDS = 100_000
 ITEMS_PER_PASS = 10_000
 
@@ -69,6 +74,40 @@ def window_keys(ids: np.ndarray, sizes: list[int], walk: int) -> dict[int, np.nd
     return keys
 
 
+def window_offsets(length: int, size: int) -> np.ndarray:
+    """Where the windows of an item start: at every word, or spread evenly in long items."""
+    return np.unique(np.linspace(0, length - size, ITEM_WINDOWS).astype(int))
+
+
+def walks_needed(size: int, length: int, edits: int, recall: float) -> int:
+    """Fewest walks that find ``recall`` of random items of ``length`` words with ``edits`` edits.
+
+    A third of the trials replaces words, one adds and one drops them; each third
+    must reach the recall, with two standard errors to spare.
+    """
+    random = np.random.default_rng([size, length, edits])
+    items = np.zeros((TRIALS, length + 1), np.uint64)
+    items[:, :-1] = random.integers(1, 1 << 63, (TRIALS, length), dtype=np.uint64)
+    changed = np.zeros((TRIALS, length + edits + 1), np.uint64)
+    for trial, (row, item) in enumerate(zip(changed, items)):
+        words = item[:-1].tolist()
+        for at in sorted(random.permutation(length)[:edits].tolist(), reverse=True):
+            new = int(random.integers(1, 1 << 63))
+            words[at:at + (trial % 3 != 1)] = [new] if trial % 3 < 2 else []
+        row[:len(words)] = words
+    missed = np.arange(TRIALS)
+    for walk in range(MOST_WALKS):
+        own, other = (window_keys(rows[missed].ravel(), [size], walk)[size].reshape(len(missed), -1)
+                      for rows in (items, changed))
+        own = own[:, window_offsets(length, size)]
+        missed = missed[[not np.isin(a, b).any() for a, b in zip(own, other)]]
+        most = np.bincount(missed % 3, minlength=3).max()
+        if most + 2 * most ** 0.5 <= (1 - recall) * TRIALS / 3:
+            return walk + 1
+    raise ValueError(f"{MOST_WALKS} walks don't find {recall:.0%} of items of {length} words "
+                     f"with {edits} edits")
+
+
 def passage(words: list[str], item: list[str], start: int, most: int) -> tuple[int, int, int] | None:
     """(edits, start, end) of the run of ``words`` near ``start`` closest to ``item``."""
     if start >= 0 and words[start:start + len(item)] == item:
@@ -94,50 +133,106 @@ class Benchmark:
 
     items: list[tuple[int | None, list[str]]]
     max_edit_share: float = 0.2
-    table: dict[tuple[int, int], tuple[np.ndarray, dict]] = field(default_factory=dict)
+    recall: float = RECALL
+    ids: list[np.ndarray] = field(default_factory=list)
+    walks: dict[int, int] = field(default_factory=dict)
+    table: dict[tuple[int, int], tuple[np.ndarray, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.items = [(i, words) for i, words in self.items if words]
-        self.sizes = sorted({self.size(words) for _, words in self.items})
-        for walk in range(WALKS):
-            for number, (_, words) in enumerate(self.items):
-                size = self.size(words)
-                seen, found = self.table.setdefault((size, walk), (np.zeros(1 << 16, bool), {}))
-                # The first and the last ``size`` words cover the item.
-                for offset in {0, len(words) - size}:
-                    key = window_keys(word_ids(words[offset:offset + size]), [size], walk)[size][0]
-                    seen[int(key) >> 48] = True
-                    found.setdefault(int(key), []).append((number, offset))
+        self.ids = [word_ids(words) for _, words in self.items]
+        groups: dict[int, list[int]] = {}
+        for number, (_, words) in enumerate(self.items):
+            groups.setdefault(self.size(len(words)), []).append(number)
+        for size, numbers in groups.items():
+            # The hardest lengths: few windows, or the largest share of edits.
+            lengths = sorted({len(self.items[n][1]) for n in numbers})
+            hard = {lengths[0], max(lengths, key=lambda n: self.most_edits(n) / n)}
+            self.walks[size] = max(walks_needed(size, n, self.most_edits(n), self.recall) for n in hard)
+            ids = [self.ids[n] for n in numbers]
+            offsets = [window_offsets(len(words), size) for words in ids]
+            owners = np.repeat(numbers, [len(o) for o in offsets])
+            for walk in range(self.walks[size]):
+                keys = np.concatenate([window_keys(words, [size], walk)[size][o]
+                                       for words, o in zip(ids, offsets)])
+                order = np.argsort(keys, kind="stable")
+                seen = np.zeros(1 << SEEN_BITS, bool)
+                seen[keys >> np.uint64(64 - SEEN_BITS)] = True
+                self.table[size, walk] = (seen, keys[order], owners[order],
+                                          np.concatenate(offsets)[order])
 
     @staticmethod
-    def size(words: list[str]) -> int:
-        return 1 << (len(words).bit_length() - 1)
-
-    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item number, word where it would start, word of the common window) without repeats."""
-        found = set()
-        for walk in range(WALKS):
-            for size, keys in window_keys(ids, self.sizes, walk).items():
-                seen, items = self.table[size, walk]
-                for at in np.flatnonzero(seen[keys >> np.uint64(48)]):
-                    for number, offset in items.get(int(keys[at]), ()):
-                        found.add((number, int(at) - offset, int(at)))
-        return iter(sorted(found))
+    def size(length: int) -> int:
+        """Words of a window: at most half the item if that leaves 8, so that some escape the edits."""
+        whole = 1 << (length.bit_length() - 1)
+        return whole // 2 if whole >= 16 else whole
+
+    def most_edits(self, length: int) -> int:
+        return int(self.max_edit_share * length)
+
+    def candidates(self, ids: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, item number, word of the text where it would start) without repeats.
+
+        The text is the one that holds the common window.  The start is negative
+        if the text begins within the item.
+        """
+        found = []
+        for walk in range(max(self.walks.values())):
+            sizes = [size for size, walks in self.walks.items() if walk < walks]
+            for size, keys in window_keys(ids, sizes, walk).items():
+                seen, known, owners, offsets = self.table[size, walk]
+                places = np.flatnonzero(seen[keys >> np.uint64(64 - SEEN_BITS)])
+                first = np.searchsorted(known, keys[places], "left")
+                last = np.searchsorted(known, keys[places], "right")
+                times = last - first
+                # Every entry of the table with the key of a place, side by side with the place.
+                entry = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+                at = np.repeat(places, times)
+                text = np.searchsorted(starts, at, "right") - 1
+                found.append(np.stack([text, owners[entry], at - starts[text] - offsets[entry]]))
+        texts, numbers, firsts = np.concatenate(found, axis=1)
+        order = np.lexsort((firsts, texts, numbers))
+        rows = np.stack([texts, numbers, firsts])[:, order]
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        rows = rows[:, new]
+        return sorted(map(tuple, rows[:, self._share_words(ids, starts[rows[0]] + rows[2], rows[1])]
+                          .T.tolist()))
+
+    def _share_words(self, ids: np.ndarray, firsts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Whether enough words near each place occur in its item; ``numbers`` is sorted."""
+        words, codes = np.unique(ids, return_inverse=True)
+        enough = np.zeros(len(firsts), bool)
+        items, begins = np.unique(numbers, return_index=True)
+        for number, begin, end in zip(items, begins, [*begins[1:], len(numbers)]):
+            item = self.ids[number]
+            most = self.most_edits(len(item))
+            held = np.zeros(len(words), bool)
+            code = np.minimum(np.searchsorted(words, item), len(words) - 1)
+            held[code[words[code] == item]] = True
+            near = np.arange(-most, len(item) + most)
+            step = max(1, (1 << 22) // len(near))
+            for at in range(begin, end, step):
+                rows = slice(at, min(at + step, end))
+                places = np.clip(firsts[rows, None] + near, 0, len(ids) - 1)
+                enough[rows] = held[codes[places]].sum(axis=1) >= len(item) - most
+        return enough
 
     def search(self, texts: list[str]) -> list[list[list[int | None]]]:
         """[item_id, first word, end word, edits] of the passages of each text."""
         split = [t.lower().split() for t in texts]
-        starts = np.cumsum([0, *map(len, split)])
+        # A zero after each text keeps windows from running into the next one.
+        starts = np.cumsum([0, *(len(words) + 1 for words in split)])
         out: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
-        if self.items and starts[-1]:
-            ids = word_ids([w for words in split for w in words])
-            for number, at, window in self.candidates(ids):
-                doc = int(np.searchsorted(starts, window, "right")) - 1
+        if self.items and any(split):
+            ids, is_word = np.zeros(starts[-1], np.uint64), np.ones(starts[-1], bool)
+            is_word[starts[1:] - 1] = False
+            ids[is_word] = word_ids([w for words in split for w in words])
+            for doc, number, at in self.candidates(ids, starts):
                 best, item = out[doc].get(number), self.items[number][1]
                 if best and best[0] == 0:
                     continue
-                found = passage(split[doc], item, at - int(starts[doc]),
-                                int(self.max_edit_share * len(item)))
+                found = passage(split[doc], item, at, self.most_edits(len(item)))
                 if found and (best is None or found < best):
                     out[doc][number] = found
         return [[[self.items[n][0], b, e, edits] for n, (edits, b, e) in sorted(found.items())]

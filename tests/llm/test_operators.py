@@ -173,6 +173,20 @@ def test_passages_cut_at_the_start_are_found_in_their_text():
     assert [benchmark.search([text])[0] for text in texts] == want
 
 
+def test_most_edited_passages_are_found_with_the_stated_recall():
+    draw = random.Random(3)
+    for length in (15, 20, 32, 40, 59, 64):
+        items = [(i, prose(1000 * length + i, length).split()) for i in range(200)]
+        texts = []
+        for i, words in items:
+            changed = list(words)
+            for place in draw.sample(range(length), length // 5):
+                changed[place] = f"new{place}"
+            texts.append(f"{prose(i, 20)} {' '.join(changed)} {prose(i + 500, 20)}")
+        found = decontaminate.Benchmark(items).search(texts)
+        assert sum(i in [p[0] for p in hits] for i, hits in enumerate(found)) >= 0.98 * len(items)
+
+
 PII_TEXTS = ["a@b.com_x@y.z x@y@z.com.", "1.2.3.4.5 999.1.1.1 0001.2.3.4", "4111 1111 1111 1111 5",
              "+1 (988) 555-2485) +12 +123456789012345678", "é𝒳 a.b@c.de 𝒳 f@g.h", "@@@ ...",
              "4111111111111111, 10.0.0.1 and c@d.ef", "9" * 9000 + " 1" * 3000]
