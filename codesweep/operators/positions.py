@@ -162,6 +162,25 @@ def minibatch_starts(n_rows: int, batch_size: int, num_batches: int, shuffle: bo
     return out
 
 
+def epoch_starts(n_rows: int, batch_size: int, least_batches: int = 1,
+                 seed: int = 0) -> list[tuple[int, int, int]]:
+    """``(batch, start, size)`` of whole epochs, ``least_batches`` batches or more.
+
+    Each epoch covers every row once, in a random order of contiguous batches;
+    the last rows make a shorter batch.
+    """
+    import numpy as np
+
+    places = range(0, n_rows, batch_size)
+    rng = np.random.default_rng(seed)
+    out = []
+    while places and len(out) < max(least_batches, 1):
+        order = rng.permutation(len(places)) + len(out)
+        out += [(int(batch), start, min(batch_size, n_rows - start))
+                for batch, start in zip(order, places)]
+    return out
+
+
 def minibatch_rows(ranked: DataFrame, starts: list[tuple[int, int, int]]) -> DataFrame:
     """(batch, rows...) for contiguous position ranges ``[start, start + size)``.
 

@@ -111,15 +111,16 @@ def linear_gd(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_minibatch(spark: SparkSession, root: str, batch_size: int = 1024,
                      num_batches: int = 20, gamma: float = 0.005, seed: int = 0) -> DataFrame:
-    """SGD on half MSE: one step per random contiguous mini-batch of train rows.
+    """SGD on half MSE: one step per contiguous mini-batch of train rows, in random order.
 
+    Whole epochs are run, ``num_batches`` steps or more, so every train row has its part.
     Train rows are numbered 0..M-1 in the split order; batch rows come from a
     broadcast of batch spans joined on position blocks.
     """
     train = base.small_design(spark, root, ps.TRAIN)
     ranked = cached(ps.rank_by_hash(train.drop(ps.POS), RESP_ID, "batches"))
     n = ranked.count()
-    starts = ps.minibatch_starts(n, batch_size, num_batches, shuffle=True, seed=seed)
+    starts = ps.epoch_starts(n, batch_size, num_batches, seed)
     fit = lin.linear_minibatch(ps.minibatch_rows(ranked, starts), F4, gamma)
     full = gm.weighted_gram(ranked, F4)
     ranked.unpersist()

@@ -79,6 +79,16 @@ def test_split_sizes(spark):
     assert pos == list(range(15))
 
 
+def test_epochs_cover_every_row():
+    starts = ps.epoch_starts(50_000, 1024, 20)
+    assert sorted(b for b, _, _ in starts) == list(range(49))
+    assert sorted(r for _, s, n in starts for r in range(s, s + n)) == list(range(50_000))
+    short = ps.epoch_starts(10, 4, 7)
+    assert sorted(b for b, _, _ in short) == list(range(9))
+    assert sorted(r for _, s, n in short for r in range(s, s + n)) == sorted([*range(10)] * 3)
+    assert ps.epoch_starts(0, 4, 7) == []
+
+
 def test_minibatch_starts():
     starts = [s for _, s, _ in ps.minibatch_starts(45, 7, 9)]
     assert starts == [0, 7, 14, 21, 28, 35, 0, 7, 14]
