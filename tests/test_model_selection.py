@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from codesweep.operators.svm import fit_svm
-from codesweep.plans import ingest, selection
+from codesweep.plans import experiment, ingest, selection
 from codesweep.session import cached
 
 
@@ -41,3 +43,8 @@ def test_shared_rows_are_read_anew(spark, tmp_path):
     assert cached(spark.read.parquet(path)).count() == 10
     spark.range(4).write.mode("overwrite").parquet(path)
     assert cached(spark.read.parquet(path)).count() == 4
+
+
+def test_experiment_sweeps_every_family_by_default():
+    families = inspect.signature(experiment.run_experiment).parameters["families"].default
+    assert set(families) == {"logistic", "svm", "ridge"}
