@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesweep.llm import (decontaminate, packing, pii, quality_rules, repeated_spans,
-                           similar_texts, storage, token_blocks, toxicity, url_filter, warc)
+from codesweep.llm import (decontaminate, near_copies, packing, pii, quality_rules,
+                           repeated_spans, similar_texts, storage, token_blocks, toxicity, url_filter, warc)
 from codesweep.tables import read_table
 
 URL_RULES = [
@@ -100,3 +100,9 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its repeated 400-byte strings."""
     return repeated_spans.remove_repeats(read_table(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies of every document and whether it is the one to keep."""
+    found = near_copies.near_copies(read_table(spark, root, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
