@@ -36,7 +36,7 @@ def typed_answers(raw: DataFrame, keep_arrival: bool = True) -> DataFrame:
     """
     answers = answer_columns(raw)
     cols = [f"CAST({q(RESP_ID)} AS BIGINT) AS {q(RESP_ID)}"]
-    cols += [f"nanvl(CAST({q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {q(c)}" for c in answers]
+    cols += [f"nanvl(TRY_CAST({q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {q(c)}" for c in answers]
     if keep_arrival:
         cols.append(q(RECEIVED_AT))
     return raw.selectExpr(*cols)
