@@ -4,12 +4,13 @@ A byte goes if some string of ``length`` bytes that covers it also starts
 anywhere else, in the same document or another.  Matches are exact and do not
 cross documents.
 
-Sorting every suffix of a corpus would write many times its size to disk.
-Instead, each string of ``length`` bytes is known by the least hash of the runs
-of ``GRAM`` bytes in it.  Neighbouring strings mostly share it, so a text has few
-of these marks, and a string can only repeat if its mark does.  Only the strings
-that pass this test are compared, by 64-bit hashes.  Texts that occur twice as a
-whole are compared once.
+Each string of ``length`` bytes is marked by the least hash of the runs of
+``GRAM`` bytes in it.  Neighbouring strings mostly share their mark, so a text
+falls into few stretches of equal mark, and a string can only repeat if its mark
+does.  A stretch that occurs twice as a whole repeats in every string, and only
+its digest is needed to see that.  What is left are mostly the ends of repeated
+passages: these stretches are sent once each, as bytes, to be compared with the
+others of their mark.  Texts that occur twice as a whole are compared once.
 """
 
 from __future__ import annotations
@@ -27,67 +28,93 @@ from codesweep.llm import storage
 
 GRAM = 128
 MARKS = "text_key binary, mark long, place int"
-WINDOWS = "bucket int, text_key binary, hashes binary, places binary"
-BUCKET_WINDOWS = 500_000
+STRETCHES = "text_key binary, start int, size int, mark long, digest binary, data binary"
+HITS = "mark long, digest binary, hits binary"
+LOT_BYTES = 4_000_000
 RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                      StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left ^ (left >> np.uint64(32))) * _ODD + right
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def string_hashes(data: np.ndarray, length: int, known: dict[int, np.ndarray]) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place, joined from powers of two kept in ``known``."""
-    if 1 not in known:
-        known[1] = (data.astype(np.uint64) + np.uint64(1)) * _ODD
-    size = 1
-    while size * 2 <= length:
-        if size * 2 not in known:
-            known[size * 2] = _join(known[size][:-size], known[size][size:])
+    mixed = left ^ (left >> np.uint64(32))
+    mixed *= _ODD
+    mixed += right
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed
+
+
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place, joined from powers of two, small ones last."""
+    level, size, out = (data.astype(np.uint64) + np.uint64(1)) * _ODD, 1, None
+    while True:
+        if length & size:
+            out = level if out is None else _join(level[:len(out) - size], out[size:])
+        if size * 2 > length:
+            return out
+        level = _join(level[:-size], level[size:])
         size *= 2
-    count, out, at = len(data) - length + 1, known[size][:len(data) - length + 1], size
-    while at < length:
-        while at + size > length:
-            size //= 2
-        out = _join(out, known[size][at:at + count])
-        at += size
-    return out
 
 
-def _sliding(values: np.ndarray, width: int) -> np.ndarray:
-    """Least value of each run of ``width`` values."""
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Least or greatest value of each run of ``width`` values."""
     size, out = 1, values
     while size * 2 <= width:
-        out = np.minimum(out[:-size], out[size:])
+        out = choose(out[:-size], out[size:])
         size *= 2
     count = len(values) - width + 1
-    return np.minimum(out[:count], out[width - size:width - size + count])
-
-
-def marks(data: np.ndarray, length: int, known: dict[int, np.ndarray]) -> np.ndarray:
-    """Least hash of ``GRAM`` bytes in the string of ``length`` bytes from each place."""
-    return _sliding(string_hashes(data, GRAM, known), length - GRAM + 1)
+    return choose(out[:count], out[width - size:width - size + count])
 
 
 def marked_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct marks of a text and each place where a marking run begins."""
-    known: dict[int, np.ndarray] = {}
-    found = np.unique(marks(data, length, known))
-    grams = string_hashes(data, GRAM, known)
-    near = np.searchsorted(found, grams)
-    places = np.flatnonzero(found[np.minimum(near, len(found) - 1)] == grams)
+    """Marks of a text and the places whose ``GRAM`` bytes are the mark of some string."""
+    grams, width = string_hashes(data, GRAM), length - GRAM + 1
+    edge = np.zeros(width - 1, np.uint64)
+    own = _sliding(np.minimum, grams, width)
+    highest = _sliding(np.maximum, np.concatenate([edge, own, edge]), width)
+    places = np.flatnonzero(highest == grams)
     return grams[places], places
 
 
-def possible_windows(data: np.ndarray, length: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the strings whose mark is in ``repeated``."""
-    known: dict[int, np.ndarray] = {}
-    own = marks(data, length, known)
-    places = np.flatnonzero(np.isin(own, np.asarray(repeated, np.int64).view(np.uint64)))
-    return places, string_hashes(data, length, known)[places]
+def stretches(data: np.ndarray, length: int, repeated: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(start, number of strings, mark) of each run of strings whose shared mark is in ``repeated``."""
+    own = _sliding(np.minimum, string_hashes(data, GRAM), length - GRAM + 1)
+    starts = np.append(0, np.flatnonzero(own[1:] != own[:-1]) + 1)
+    sizes, marks = np.diff(np.append(starts, len(own))), own[starts].view(np.int64)
+    keep = np.isin(marks, repeated)
+    yield from zip(starts[keep].tolist(), sizes[keep].tolist(), marks[keep].tolist())
+
+
+def repeated_strings(parts: list[bytes], length: int) -> list[np.ndarray]:
+    """Starts in each part of the strings that occur again in any part, compared byte by byte."""
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    ends = np.cumsum([len(p) for p in parts])
+    inside = np.ones(len(data) - length + 1, bool)
+    for end in ends[:-1]:
+        inside[max(0, end - length + 1):end] = False
+    places = np.flatnonzero(inside)
+    hashes = string_hashes(data, length)[places]
+    order = np.argsort(hashes, kind="stable")
+    places, hashes = places[order], hashes[order]
+    same = np.flatnonzero(hashes[1:] == hashes[:-1])
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)
+    equal = np.ones(len(same), bool)
+    for at in range(0, len(same), 10_000):
+        pair = same[at:at + 10_000]
+        equal[at:at + 10_000] = (strings[places[pair]] == strings[places[pair + 1]]).all(axis=1)
+    hit = np.zeros(len(places), bool)
+    hit[same[equal]] = hit[same[equal] + 1] = True
+    # Different strings with one hash: all strings of that hash are grouped by their bytes.
+    for value in np.unique(hashes[same[~equal]]):
+        found: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero(hashes == value):
+            found.setdefault(strings[places[i]].tobytes(), []).append(i)
+        for equals in found.values():
+            hit[equals] = len(equals) > 1
+    hits = np.sort(places[hit])
+    begins = ends - [len(p) for p in parts]
+    return [own - begin for own, begin in zip(np.split(hits, np.searchsorted(hits, ends[:-1])), begins)]
 
 
 def removed_bytes(size: int, places: np.ndarray, length: int) -> np.ndarray:
@@ -122,59 +149,56 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     where = F.struct("text_key", "place")
     repeated = (sampled.groupBy("mark").agg(F.min(where).alias("a"), F.max(where).alias("b"))
                 .where("a <> b").select("mark"))
-    hopeful = storage.stored(sampled.join(repeated, "mark", "left_semi").groupBy("text_key").agg(
-        F.collect_set("mark").alias("marks")), "repeated-marks")
-    expected = hopeful.agg(F.sum(F.size("marks"))).first()[0] or 0
-    buckets = max(12, expected * (length - GRAM) // 2 // BUCKET_WINDOWS)
+    hopeful = sampled.join(repeated, "mark", "left_semi").groupBy("text_key").agg(
+        F.collect_set("mark").alias("marks"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, raw, known in batch.itertuples(index=False):
-                places, hashes = possible_windows(np.frombuffer(raw, np.uint8), length, known)
-                bucket = (hashes >> np.uint64(33)).astype(np.int64) % buckets
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                parts = np.split(order, cuts) if len(order) else []
-                yield pd.DataFrame({
-                    "bucket": [bucket[p[0]] for p in parts], "text_key": [key] * len(parts),
-                    "hashes": [hashes[p].tobytes() for p in parts],
-                    "places": [places[p].astype("<u4").tobytes() for p in parts]})
-
-    def twice(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["hashes"].map(len).to_numpy() // 8
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        hit = np.zeros(len(hashes), bool)
-        hit[order[1:][same]] = hit[order[:-1][same]] = True
-        places = np.frombuffer(b"".join(rows["places"]), "<u4")
-        ends = np.cumsum(sizes)
-        kept = [places[e - s:e][hit[e - s:e]].tobytes() for s, e in zip(sizes, ends)]
-        out = pd.DataFrame({"text_key": rows["text_key"], "places": kept})
-        return out[out["places"].map(len) > 0]
+                rows = []
+                for start, size, mark in stretches(np.frombuffer(raw, np.uint8), length, known):
+                    data = raw[start:start + size + length - 1]
+                    rows.append((key, start, size, mark, hashlib.blake2b(data, digest_size=16).digest(), data))
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
 
     texts = (long.select("text_key", "data").join(hopeful, "text_key")
              .dropDuplicates(["text_key"]).select("text_key", "data", "marks"))
-    windows = texts.mapInPandas(compare, WINDOWS)
-    starts = (windows.groupBy("bucket").applyInPandas(twice, "text_key binary, places binary")
-              .groupBy("text_key").agg(F.collect_list("places").alias("places")))
+    cut = storage.stored(texts.mapInPandas(cut_stretches, STRETCHES), "stretches")
+    counted = storage.stored(cut.groupBy("mark", "digest").agg(F.count(F.lit(1)).alias("n")), "stretch-counts")
+    single = counted.groupBy("mark").agg(F.min("n").alias("n")).where("n = 1").select("mark")
+    unsure = storage.stored(cut.select("mark", "digest", "data").join(single, "mark", "left_semi")
+                            .groupBy("mark", "digest").agg(F.first("data").alias("data")), "open-stretches")
+    lots = 1 + (unsure.agg(F.sum(F.length("data"))).first()[0] or 0) // LOT_BYTES
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        hits = repeated_strings(rows["data"].tolist(), length)
+        out = rows[["mark", "digest"]].assign(hits=[h.astype("<u4").tobytes() for h in hits])
+        return out[out["hits"].map(len) > 0]
+
+    compared = unsure.groupBy(F.pmod(F.xxhash64("mark"), F.lit(lots))).applyInPandas(compare, HITS)
+    whole = counted.where("n > 1").select("mark", "digest", F.lit(None).cast("binary").alias("hits"))
+    once = counted.where("n = 1").select("mark", "digest")
+    verdicts = whole.unionByName(compared.join(once, ["mark", "digest"], "left_semi"))
+    starts = (cut.select("text_key", "start", "size", "mark", "digest").join(verdicts, ["mark", "digest"])
+              .groupBy("text_key").agg(F.collect_list(F.struct("start", "size", "hits")).alias("places")))
     copies = (long.groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("text_key", F.lit(True).alias("copied")))
     facts = storage.stored(starts.join(copies, "text_key", "full"), "repeated-strings")
 
     @F.pandas_udf(RESULT)
-    def cut(data: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
+    def keep(data: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
         out = []
         for raw, found, whole in zip(data, places, copied):
             gone = np.full(len(raw), bool(whole) and whole == whole)
             if found is not None and len(found) and not gone.any():
-                at = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
-                gone = removed_bytes(len(raw), at, length)
+                at = [p["start"] + (np.arange(p["size"]) if p["hits"] is None else
+                                    np.frombuffer(p["hits"], "<u4").astype(np.int64)) for p in found]
+                gone = removed_bytes(len(raw), np.concatenate(at), length)
             kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
             spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
             out.append((len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=RESULT.names)
 
     joined = source.join(facts, "text_key", "left")
-    return joined.select("doc_id", cut("data", "places", F.coalesce("copied", F.lit(False)))
+    return joined.select("doc_id", keep("data", "places", F.coalesce("copied", F.lit(False)))
                          .alias("r")).select("doc_id", "r.*")

@@ -295,3 +295,13 @@ def test_url_rules_and_classifier(spark):
         ("b.com", "/", "com/"), ("", "", None), ("x.net", "/es/", "net/es/"), ("", "", None),
         ("cheap-pills.org", "/", None), ("netnet", "/es/", None)]
     assert rows[6]["verdict"] == "block" and rows[1]["verdict"] == "block"
+
+
+def test_equal_hashes_of_different_strings_are_told_apart(monkeypatch):
+    parts = [b"abcabc" * 3, b"xbcabcab", b"zzzz", b"yz"]
+    strings = Counter(p[i:i + 4] for p in parts for i in range(len(p) - 3))
+    want = [[i for i in range(len(p) - 3) if strings[p[i:i + 4]] > 1] for p in parts]
+    assert [h.tolist() for h in repeated_spans.repeated_strings(parts, 4)] == want
+    monkeypatch.setattr(repeated_spans, "string_hashes",
+                        lambda data, length: np.zeros(len(data) - length + 1, np.uint64))
+    assert [h.tolist() for h in repeated_spans.repeated_strings(parts, 4)] == want
