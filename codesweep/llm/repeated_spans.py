@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from codesweep.llm import storage
 
 GRAM = 128
-MARKS = "text_key binary, mark long, place int"
+MARKS = "text_key binary, marks array<long>, places array<int>"
 STRETCHES = "text_key binary, start int, size int, mark long, digest binary, data binary"
 HITS = "mark long, digest binary, hits binary"
 LOT_BYTES = 4_000_000
@@ -36,25 +36,29 @@ RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left ^ (left >> np.uint64(32))
-    mixed *= _ODD
-    mixed += right
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return mixed
+def _join(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Polynomial hash of two neighbouring strings, the right one of ``size`` bytes."""
+    joined = left * np.uint64(pow(int(_ODD), size, 1 << 64))
+    joined += right
+    return joined
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place, joined from powers of two, small ones last."""
-    level, size, out = (data.astype(np.uint64) + np.uint64(1)) * _ODD, 1, None
+    """Hash of the ``length`` bytes from each place, joined from powers of two, small ones last.
+
+    Only a filter: equal strings have equal hashes, different ones nearly always
+    different hashes.
+    """
+    level, size, out = data.astype(np.uint64) + np.uint64(1), 1, None
     while True:
         if length & size:
-            out = level if out is None else _join(level[:len(out) - size], out[size:])
+            out = level if out is None else _join(level[:len(out) - size], out[size:], length % size)
         if size * 2 > length:
-            return out
-        level = _join(level[:-size], level[size:])
+            break
+        level = _join(level[:-size], level[size:], size)
         size *= 2
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(29))
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -140,12 +144,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, raw in zip(batch["text_key"], batch["data"]):
-                found, places = marked_places(np.frombuffer(raw, np.uint8), length)
-                yield pd.DataFrame({"text_key": [key] * len(places),
-                                    "mark": found.view(np.int64), "place": places})
+            found = [marked_places(np.frombuffer(raw, np.uint8), length) for raw in batch["data"]]
+            yield pd.DataFrame({"text_key": batch["text_key"], "marks": [m.view(np.int64) for m, _ in found],
+                                "places": [p.astype(np.int32) for _, p in found]})
 
-    sampled = storage.stored(long.select("text_key", "data").mapInPandas(sample, MARKS), "marks")
+    sampled = storage.stored(
+        long.select("text_key", "data").mapInPandas(sample, MARKS)
+        .select("text_key", F.inline(F.arrays_zip("marks", "places"))).toDF("text_key", "mark", "place"), "marks")
     where = F.struct("text_key", "place")
     repeated = (sampled.groupBy("mark").agg(F.min(where).alias("a"), F.max(where).alias("b"))
                 .where("a <> b").select("mark"))
@@ -153,13 +158,17 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         F.collect_set("mark").alias("marks"))
 
     def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, rows, held = [c.split()[0] for c in STRETCHES.split(", ")], [], 0
         for batch in batches:
             for key, raw, known in batch.itertuples(index=False):
-                rows = []
                 for start, size, mark in stretches(np.frombuffer(raw, np.uint8), length, known):
                     data = raw[start:start + size + length - 1]
                     rows.append((key, start, size, mark, hashlib.blake2b(data, digest_size=16).digest(), data))
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
+                    held += len(data)
+                    if held > LOT_BYTES:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, held = [], 0
+        yield pd.DataFrame(rows, columns=names)
 
     texts = (long.select("text_key", "data").join(hopeful, "text_key")
              .dropDuplicates(["text_key"]).select("text_key", "data", "marks"))
