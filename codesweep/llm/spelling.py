@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +25,31 @@ from codesweep.llm import storage
 WORD = re.compile(rb"[a-z\xC0-\xFF]+")
 #: One edit spoils at most two bigrams.
 PREFIX, PIVOTS = 3, 2
+#: Bounds on what a task holds while it counts.
+TEXTS_AT_ONCE, WORDS_HELD = 100, 200_000
 GRAMS = "word string, n long, last int, pivot boolean, side string"
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) of the runs of Latin letters in ``docs``, with A to Z in lower case."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(found: Counter) -> pa.RecordBatch:
+        return pa.record_batch({"word": pa.array([w.decode("latin-1") for w in found], pa.string()),
+                                "n": pa.array(found.values(), pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in batches:
-            found = Counter()
-            for text in batch["text"]:
-                # One byte per character; characters outside Latin-1 become question marks.
-                found.update(WORD.findall(text.encode("latin-1", "replace").lower()))
-            if found:
-                yield pd.DataFrame({"word": [w.decode("latin-1") for w in found], "n": list(found.values())})
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                for text in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist():
+                    # One byte per character; characters outside Latin-1 become question marks.
+                    found.update(WORD.findall(text.encode("latin-1", "replace").lower()))
+                if len(found) > WORDS_HELD:
+                    yield counted(found)
+                    found = Counter()
+        yield counted(found)
 
     texts = docs.where("text IS NOT NULL").select("text")
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def bigrams(word: str) -> list[str]:
