@@ -262,6 +262,26 @@ def test_rules_and_scores_hold_on_unseen_labels(spark, sf001):
     assert toxicity.fit(docs, labels.limit(0)).probability(None) < 0.5
 
 
+def test_words_that_are_toxic_only_together_are_learned(spark):
+    random = np.random.default_rng(1)
+
+    # Made-up texts: two harmless words that make a text toxic when both occur.
+    def text(*words):
+        return " ".join([*(f"w{i}" for i in random.integers(0, 500, 10)), *words])
+
+    kinds = [(), ("alpha",), ("beta",), ("alpha", "beta")]
+    rows = [(i, text(*kinds[i % 4]), int(i % 4 == 3)) for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit(table.drop("toxic"), table.drop("text"))
+    right = [(machine.probability(text(*kinds[i % 4])) >= 0.7) == (i % 4 == 3) for i in range(400)]
+    assert np.mean(right) > 0.97
+    either = table.withColumn("toxic", F.expr("int(doc_id % 4 IN (1, 2))"))
+    machine = toxicity.fit(table.drop("toxic"), either.drop("text"))
+    right = [(machine.probability(text(*kinds[i % 4])) >= 0.7) == (i % 4 in (1, 2)) for i in range(400)]
+    assert np.mean(right) > 0.9
+    assert 0 < toxicity.fit(table.limit(0), either).probability("alpha") < 1
+
+
 def test_archives_give_the_pages_back(spark):
     long, other = "é" * 600, "b" * 1500
     pages = [(1, "http://a/1", long), (2, None, long), (3, "http://a/\r\n3", "short"), (4, "u", "short"),
