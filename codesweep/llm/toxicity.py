@@ -27,6 +27,8 @@ from codesweep.llm.samples import labelled_sample
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5)
 MEMO_WORDS = 400_000
+#: Occurrences of terms that are added up at a time, so that sums take little memory.
+STRETCH = 1 << 19
 
 
 def word_terms(word: str) -> list[int]:
@@ -93,16 +95,23 @@ class _Sample:
 
     def by_row(self, values: np.ndarray) -> np.ndarray:
         """Sum over each row's terms of one value per term."""
-        return np.bincount(self.row, values[self.term], self.n_rows)
+        return self._summed(self.row, self.n_rows, self.term, values)
 
     def by_term(self, values: np.ndarray) -> np.ndarray:
         """Sum over each term's rows of one value per row."""
-        return np.bincount(self.term, values[self.row], self.n_terms)
+        return self._summed(self.term, self.n_terms, self.row, values)
+
+    @staticmethod
+    def _summed(group: np.ndarray, n_groups: int, source: np.ndarray, values: np.ndarray) -> np.ndarray:
+        total = np.zeros(n_groups)
+        for at in range(0, len(group), STRETCH):
+            total += np.bincount(group[at:at + STRETCH], values[source[at:at + STRETCH]], n_groups)
+        return total
 
     def only(self, terms: np.ndarray) -> _Sample:
         """The sample with the terms marked in ``terms`` alone, numbered anew."""
         kept = terms[self.term]
-        return _Sample((np.cumsum(terms) - 1)[self.term[kept]], self.row[kept], int(terms.sum()), self.n_rows)
+        return _Sample((np.cumsum(terms, dtype="i4") - 1)[self.term[kept]], self.row[kept], int(terms.sum()), self.n_rows)
 
 
 def _pairs(sample: _Sample, factors: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +171,13 @@ def _fit_factors(sample: _Sample, factors: np.ndarray, base: np.ndarray, share:
     return result
 
 
+def _places(terms: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Positions in sorted ``terms`` of those values of ``some`` that occur there."""
+    at = np.searchsorted(terms, some)
+    at[at == len(terms)] = 0
+    return at[terms[at] == some].astype("i4") if len(terms) else np.zeros(0, "i4")
+
+
 def train(docs: list[np.ndarray], n_words: np.ndarray, toxic: np.ndarray, least_rows: int = 3,
           n_factors: int = 4, rounds: int = 3, steps: int = 60, certainty: float = 3.0,
           toxic_weight: float = 3.0) -> FactorizationMachine:
@@ -172,12 +188,12 @@ def train(docs: list[np.ndarray], n_words: np.ndarray, toxic: np.ndarray, least_
     Weights and factors are fitted in turn: a word can matter by itself only once
     its pairs are known.
     """
-    terms, term, total = np.unique(np.concatenate([np.zeros(0, "<u4"), *docs]), return_inverse=True,
-                                   return_counts=True)
-    usable = total >= least_rows
-    sample = _Sample(term, np.repeat(np.arange(len(docs)), [len(d) for d in docs]), len(terms),
-                     len(docs)).only(usable)
-    terms = terms[usable]
+    terms, total = np.unique(np.concatenate([np.zeros(0, "<u4"), *docs]), return_counts=True)
+    terms = terms[total >= least_rows]
+    found = [_places(terms, d) for d in docs]
+    sample = _Sample(np.concatenate([np.zeros(0, "i4"), *found]),
+                     np.repeat(np.arange(len(docs), dtype="i4"), [len(f) for f in found]), len(terms), len(docs))
+    del found
     importance = np.where(toxic > 0, toxic_weight, 1.0)
     prior = np.clip(np.average(toxic, weights=importance) if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
     noise = certainty * np.sqrt(sample.by_term(importance ** 2) * prior * (1 - prior))
