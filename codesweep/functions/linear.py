@@ -65,3 +65,9 @@ def dot_exact(features: Sequence[Column | str], weights: Sequence[float],
     for t in terms[1:]:
         total = total + t
     return total
+
+
+def weighted_sum(features: Column, weights: Sequence[float]) -> Column:
+    """Dot product of an array column and ``weights``."""
+    terms = F.zip_with(features, F.array(*[F.lit(float(w)) for w in weights]), lambda a, b: a * b)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -6,6 +6,8 @@ raw tables, so its work grows with them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +44,21 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
     return oc.attach_labels(current_responses(spark, root), outcome_rows(spark, root))
 
 
-def labelled_split(spark: SparkSession, root: str, eval_frac: float = 0.1,
-                   seed: int = 0) -> DataFrame:
-    """Labelled respondents with ``pos`` and ``split`` (train / eval)."""
-    return positions.train_eval_split(labelled(spark, root), RESP_ID, eval_frac, seed)
+def labelled_split(spark: SparkSession, root: str, answers: Iterable[str] | None = None,
+                   eval_frac: float = 0.1, seed: int = 0) -> DataFrame:
+    """Labelled respondents with ``pos`` and ``split`` (train / eval).
+
+    Ranking stores the rows, so name the ``answers`` that are needed; default all.
+    """
+    rows = labelled(spark, root)
+    if answers is not None:
+        rows = rows.select(RESP_ID, "y", *answers)
+    return positions.train_eval_split(rows, RESP_ID, eval_frac, seed)
 
 
-def train_rows(spark: SparkSession, root: str) -> DataFrame:
+def train_rows(spark: SparkSession, root: str, answers: Iterable[str] | None = None) -> DataFrame:
     """Train rows of the split, with ``pos`` 0..M-1."""
-    return labelled_split(spark, root).where(F.col(positions.SPLIT) == positions.TRAIN)
+    return labelled_split(spark, root, answers).where(F.col(positions.SPLIT) == positions.TRAIN)
 
 
 def in_design_ranges(df: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def design_of(rows: DataFrame, *extra: str) -> DataFrame:
 
 def small_design(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
     """``design_of`` the labelled respondents, with ``split`` and ``pos``; optionally one split."""
-    rows = labelled_split(spark, root)
+    rows = labelled_split(spark, root, DESIGN_RANGES)
     if split is not None:
         rows = rows.where(F.col(positions.SPLIT) == split)
     return design_of(rows, positions.SPLIT, positions.POS)

@@ -118,22 +118,22 @@ def train_eval_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    train = base.train_rows(spark, root).select(RESP_ID)
+    train = base.train_rows(spark, root, []).select(RESP_ID)
     return ps.holdout_split(train, RESP_ID).select(RESP_ID, ps.POS, "role")
 
 
 def folds_round_robin(spark: SparkSession, root: str) -> DataFrame:
-    return ps.folds_round_robin(base.train_rows(spark, root).select(RESP_ID), RESP_ID)
+    return ps.folds_round_robin(base.train_rows(spark, root, []).select(RESP_ID), RESP_ID)
 
 
 def folds_resampled(spark: SparkSession, root: str) -> DataFrame:
-    train = base.train_rows(spark, root).select(RESP_ID)
+    train = base.train_rows(spark, root, []).select(RESP_ID)
     return ps.folds_resampled(train, RESP_ID).select(ps.FOLD, RESP_ID)
 
 
 def _batches(spark: SparkSession, root: str, batch_size: int, num_batches: int, shuffle: bool,
              seed: int = 0) -> DataFrame:
-    train = base.train_rows(spark, root).select(RESP_ID, ps.POS)
+    train = base.train_rows(spark, root, []).select(RESP_ID, ps.POS)
     n = train.count()
     starts = ps.minibatch_starts(n, batch_size, num_batches, shuffle, seed)
     return ps.minibatch_rows(train, starts).select(ps.BATCH, RESP_ID)

@@ -220,7 +220,7 @@ def predict_svm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
-    rows = base.labelled_split(spark, root).where(F.col("genhlth").isNotNull())
+    rows = base.labelled_split(spark, root, ["genhlth"]).where(F.col("genhlth").isNotNull())
     return rows.select(ps.SPLIT, "y", (F.col("genhlth") >= 4).cast("int").alias("p"))
 
 
