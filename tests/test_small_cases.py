@@ -123,6 +123,21 @@ def test_newton_reaches_optimum(spark, xy):
     assert np.abs([grad.c, grad.x]).max() < 1e-9
 
 
+def test_minibatch_steps_share_one_job_per_epoch(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([np.ones(3000), rng.normal(size=3000)])
+    y = (x[:, 1] + rng.logistic(size=3000) > 0).astype(int)
+    rows = spark.createDataFrame([(i, *map(float, v), int(b)) for i, (v, b) in enumerate(zip(x, y))],
+                                 "pos long, c double, x double, y int").repartition(3)
+    spark.sparkContext.setJobGroup("minibatches", "")
+    fit = lg.minibatch_descent(rows, ["c", "x"], 3000, batch_size=10, epochs=3, gamma=0.2, stretch_batches=100)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("minibatches"))
+    spark.sparkContext.setJobGroup("", "")
+    best = lg.newton(rows, ["c", "x"])
+    assert fit.loss < best.loss + 0.01
+    assert 3 <= jobs < 20  # 900 steps
+
+
 def test_pca_threshold_rule():
     ratios = np.array([6.0, 3.0, 1.0]) / 10
     assert pc.keep_count(ratios, 0.85, None) == 1
