@@ -4,10 +4,10 @@ Everything is a column expression, so texts stay inside Spark's own engine.
 Four formats (email, ip, card, phone) are exact.  For the rest, generators
 propose every token that holds a digit or an @, the value after its last
 ``=`` or ``:``, and every value after a telling word such as ``password =``.
-Values after telling words are secrets.  Gradient-boosted trees, trained on a
-bounded sample whose labels come from the exact formats and from telling words,
-weigh the form of the others.  A threshold set on rows the trees have not seen
-decides.
+Values after telling words are secrets.  Gradient-boosted trees, trained on all
+proposals with labels from the exact formats and from telling words, weigh the
+form of the others.  A threshold set on the third of the proposals that the
+trees have not seen decides.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ VALID = {
 }
 SECRET = "secret"
 KINDS = [*PATTERNS, SECRET]
+#: Spark picks the limits that trees may test from all rows up to the square of this number.
+MAX_BINS = 1024
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 #: A telling word, its sign and the quote that may open the value, as in ``"token" := "``.
 TELLING = (r"(?i)(?:password|passwd|secret|token|api_?key|private_?key)"
@@ -151,37 +153,37 @@ def _tree_sql(lines: list[str]) -> str:
     return f"IF(c.features[{test[1]}] <= {float(test[2])!r}D, {low}, {high})"
 
 
-def fit(found: DataFrame, max_proposals: int = 20_000, trees: int = 8) -> BoostedTrees | None:
-    """Trees from at most ``max_proposals`` distinct proposals; None if all are of one class.
+def fit(found: DataFrame, trees: int = 8) -> BoostedTrees | None:
+    """Trees from all distinct proposals; None if all are of one class.
 
-    ``found`` has the columns ``base`` and ``proposals``.
+    ``found`` has the columns ``base`` and ``proposals``.  Proposals of the same form
+    and label are one row whose weight is their number.
     """
     known = ("exists(base, b -> b.start < c.end AND c.start < b.end) "
              "OR c.told OR c.match RLIKE '^(AKIA|ghp_|sk-)[A-Za-z0-9]{12,}$'")
     rows = found.select(F.explode(F.expr(
         f"transform(proposals, c -> named_struct('match', c.match, 'features', c.features, "
         f"'label', double({known})))")).alias("c")).select("c.*")
-    sample = storage.stored(
+    forms = storage.stored(
         rows.groupBy("match").agg(F.max(F.struct("label", F.col("features").alias("f"))).alias("m"))
-        .select("match", "m.*")
-        .orderBy(F.xxhash64("match"), "match").limit(max_proposals)
-        .select("label", (F.abs(F.xxhash64("match", F.lit(1))) % 3 == 0).alias("unseen"),
-                *(F.col("f")[i].alias(n) for i, n in enumerate(FEATURES))), "proposals")
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="v").transform(sample)
-    seen, unseen = rows.where("NOT unseen").coalesce(1), rows.where("unseen")
+        .groupBy("m.label", (F.abs(F.xxhash64("match", F.lit(1))) % 3 == 0).alias("unseen"),
+                 *(F.col("m.f")[i].alias(n) for i, n in enumerate(FEATURES)))
+        .agg(F.count(F.lit(1)).alias("n")), "forms")
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="v").transform(forms)
+    seen, unseen = rows.where("NOT unseen"), rows.where("unseen")
     if seen.agg(F.countDistinct("label")).first()[0] < 2:
         return None
-    model = GBTClassifier(featuresCol="v", labelCol="label", maxIter=trees, maxDepth=3,
-                          seed=0).fit(seen)
+    model = GBTClassifier(featuresCol="v", labelCol="label", weightCol="n", maxIter=trees,
+                          maxDepth=3, maxBins=MAX_BINS, seed=0).fit(seen)
     margin = " + ".join(f"{float(weight)!r}D * {_tree_sql(tree.toDebugString.splitlines()[1:])}"
                         for tree, weight in zip(model.trees, model.treeWeights))
     score = vector_to_array("rawPrediction")[1]
     # The margin that 99.5 in 100 unseen harmless proposals stay below, and at least even odds.
-    limit = model.transform(unseen).where("label = 0").agg(F.percentile_approx(score, 0.995)).first()
+    limit = model.transform(unseen).where("label = 0").agg(F.percentile(score, 0.995, F.col("n"))).first()
     return BoostedTrees(margin, max(0.0, limit[0] or 0.0))
 
 
-def find(docs: DataFrame, max_proposals: int = 20_000) -> DataFrame:
+def find(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` as ``document``, with ``base`` and ``spans``.
 
     ``spans`` holds the base spans, the values after telling words and the secrets
@@ -191,7 +193,7 @@ def find(docs: DataFrame, max_proposals: int = 20_000) -> DataFrame:
                          F.coalesce("text", F.lit("")).alias("_text"))
     # Written once, so that the texts are searched once for both the fit and the result.
     found = storage.stored(propose(find_formats(source)).drop("_text"), "proposals")
-    model = fit(found, max_proposals)
+    model = fit(found)
     chosen = "c.told" if model is None else \
         f"(c.told OR ({model.margin}) > {model.threshold!r}D)"
     apart = "NOT exists(base, b -> b.start < c.end AND c.start < b.end)"
@@ -208,9 +210,9 @@ def written(spans: str) -> Column:
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
 
 
-def redact(docs: DataFrame, max_proposals: int = 20_000) -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind, such as ``[EMAIL]``."""
-    found = find(docs, max_proposals)
+    found = find(docs)
     ordered = ("array_sort(spans, (a, b) -> CASE WHEN a.start < b.start THEN -1 "
                "WHEN a.start > b.start THEN 1 ELSE b.end - a.end END)")
     folded = (f"aggregate({ordered}, named_struct('done', '', 'at', 0), (a, s) -> named_struct("

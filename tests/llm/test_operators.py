@@ -325,3 +325,13 @@ def test_equal_hashes_of_different_strings_are_told_apart(monkeypatch):
     monkeypatch.setattr(repeated_spans, "string_hashes",
                         lambda data, length: np.zeros(len(data) - length + 1, np.uint64))
     assert [h.tolist() for h in repeated_spans.repeated_strings(parts, 4)] == want
+
+
+def test_every_proposal_counts_in_the_fit(spark, monkeypatch):
+    # Made-up codes, more than fit in a small sample.
+    docs = spark.range(0, 300, numPartitions=4).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 100), i -> concat('k', id * 100 + i)), ' ') AS _text")
+    kept, stored = [], pii.storage.stored
+    monkeypatch.setattr(pii.storage, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    assert pii.fit(pii.propose(pii.find_formats(docs))) is None
+    assert kept[0].agg({"n": "sum"}).first()[0] == 30_000
