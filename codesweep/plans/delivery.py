@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codesweep.operators import recode as rc
-from codesweep.session import cached
+from codesweep.session import cached, compiled_code
 from codesweep.sources import delivery as dl
 from codesweep.sources import outcomes as oc
 from codesweep.sources import responses as rs
@@ -47,5 +47,6 @@ def import_delivery(spark: SparkSession, folder: str, out: str | None = None) ->
     both = labelled.select(RESP_ID, F.lit(TRAIN).alias(PART), LABEL, *answers).unionByName(
         to_score.select(RESP_ID, F.lit(SCORE).alias(PART), F.lit(None).cast("int").alias(LABEL), *answers))
     recoded = rc.recode_by_codebook(both, rules)
-    recoded.write.mode("overwrite").parquet(f"{out}/respondents")
+    with compiled_code(spark):
+        recoded.write.mode("overwrite").parquet(f"{out}/respondents")
     return spark.read.schema(recoded.schema).parquet(f"{out}/respondents")
