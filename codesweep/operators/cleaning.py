@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codesweep.session import compiled_code
 from codesweep.sources.roles import ColumnSpec
 
 EPS = 1e-7
@@ -121,7 +122,8 @@ def fit_clean_stats(train: DataFrame, spec: ColumnSpec,
                     all_columns: Sequence[str] | None = None) -> CleanStats:
     """Learn presence, moments, modes and levels on ``train`` (two passes)."""
     columns = list(all_columns) if all_columns is not None else spec.columns
-    row = presence_and_moments(train, columns, spec.numerical).first()
+    with compiled_code(train.sparkSession):
+        row = presence_and_moments(train, columns, spec.numerical).first()
     stats = CleanStats(spec, int(row["_rows"]))
     for c in columns:
         stats.present[c] = int(row[f"n__{c}"])
@@ -192,6 +194,32 @@ def transform(df: DataFrame, stats: CleanStats, keep: Sequence[str] = (),
     return df.select(*keep, *[e.alias(n) for n, e in feats])
 
 
+def long_features(rows: DataFrame, stats: CleanStats, keep: Sequence[str],
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned features as rows (keep..., feature_index, feature, value), in design order.
+
+    Each answer is filled once and then meets the features made of it, which
+    are listed in a constant.  ``columns`` defaults to all that are kept.
+    """
+    wanted = set(stats.spec.columns if columns is None else columns)
+    made: dict[str, list[tuple[int, str, float | None]]] = {}
+    features = [f for f in stats.feature_names() if f[1] in wanted]
+    for i, (feature, source, level) in enumerate(features):
+        made.setdefault(source, []).append((i, feature, level))
+    if not made:
+        return to_long(rows, keep, [], with_index=True)
+    numerical = set(stats.numerical)
+    filled = [standardized(stats, c) if c in numerical else imputed_mode(stats, c) for c in made]
+    table = F.array(*[F.array(*[F.struct(F.lit(i).alias("feature_index"), F.lit(f).alias("feature"),
+                                         F.lit(level).cast("double").alias("_level")) for i, f, level in own])
+                      for own in made.values()])
+    cells = rows.select(*keep, F.posexplode(F.array(*filled)).alias("_source", "_filled"))
+    value = F.when(F.col("_level").isNull(), F.col("_filled")).otherwise(
+        (F.col("_filled") == F.col("_level")).cast("double"))
+    return cells.select(*keep, "_filled", F.inline(F.get(table, F.col("_source")))).select(
+        *keep, "feature_index", "feature", value.alias("value"))
+
+
 def to_long(df: DataFrame, keep: Sequence[str], features: Sequence[str],
             name: str = "feature", with_index: bool = False) -> DataFrame:
     """Unpivot feature columns into rows (keep..., [feature_index,] name, value)."""

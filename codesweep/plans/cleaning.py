@@ -53,9 +53,9 @@ def _project_rules(df: DataFrame, inputs: SurveyInputs, keep: list[str],
 
 def ruled_split(spark: SparkSession, root: str, inputs: SurveyInputs,
                 binary: bool = True) -> DataFrame:
-    """Labelled rows with split and answers after the survey rules."""
-    rows = base.labelled_split(spark, root)
-    return _project_rules(rows, inputs, [RESP_ID, "y", ps.SPLIT], binary)
+    """Stored labelled rows with split and answers after the survey rules."""
+    rows = cached(_project_rules(base.labelled(spark, root), inputs, [RESP_ID, "y"], binary))
+    return rows.select(RESP_ID, "y", base.split_of(rows).alias(ps.SPLIT), *inputs.answers)
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _train(df: DataFrame) -> DataFrame:
 
 def fitted(spark: SparkSession, root: str, inputs: SurveyInputs | None = None):
     inputs = inputs or survey_inputs(spark, root)
-    rows = cached(ruled_split(spark, root, inputs))
+    rows = ruled_split(spark, root, inputs)
     stats = cl.fit_clean_stats(_train(rows), inputs.spec, inputs.answers)
     return inputs, rows, stats
 
@@ -189,7 +189,7 @@ def missing_fraction(spark: SparkSession, root: str) -> DataFrame:
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     inputs = survey_inputs(spark, root)
     answers = inputs.answers
-    train = cached(_train(ruled_split(spark, root, inputs)))
+    train = _train(ruled_split(spark, root, inputs))
     row = cl.presence_and_moments(train, answers, answers)
     moments = _unpivot_row(row.withColumn("_rows_all", F.col("_rows")), answers,
                            {"n_present": "`n__{}`", "mean": "`m__{}`", "std": "`s__{}`",
@@ -227,21 +227,12 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     inputs, rows, stats = fitted(spark, root)
-    feats = []
-    for c in stats.multiclass:
-        filled = cl.imputed_mode(stats, c)
-        feats += [(f"{c}_{cl.level_name(v)}", (filled == F.lit(float(v))).cast("double"))
-                  for v in stats.levels.get(c, [])]
-    names = [n for n, _ in feats]
-    wide = rows.select(RESP_ID, *[e.alias(n) for n, e in feats])
-    return cl.to_long(wide, [RESP_ID], names, name="feature")
+    return cl.long_features(rows, stats, [RESP_ID], stats.multiclass).drop("feature_index")
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     inputs, rows, stats = fitted(spark, root)
-    wide = cl.transform(rows, stats, keep=[RESP_ID, ps.SPLIT])
-    names = [n for n in wide.columns if n not in (RESP_ID, ps.SPLIT)]
-    return cl.to_long(wide, [RESP_ID, ps.SPLIT], names, with_index=True)
+    return cl.long_features(rows, stats, [RESP_ID, ps.SPLIT])
 
 
 def score_rows(spark: SparkSession, root: str, inputs: SurveyInputs) -> DataFrame:
@@ -250,18 +241,15 @@ def score_rows(spark: SparkSession, root: str, inputs: SurveyInputs) -> DataFram
                           [RESP_ID, ps.SPLIT])
 
 
-def clean_wide(spark: SparkSession, root: str, inputs: SurveyInputs | None = None):
-    """Cleaned labelled and score rows (wide) plus the statistics."""
+def ruled_rows(spark: SparkSession, root: str, inputs: SurveyInputs | None = None):
+    """Labelled and score rows after the survey rules, plus the statistics of train rows."""
     inputs, rows, stats = fitted(spark, root, inputs)
-    labelled = cl.transform(rows, stats, keep=[RESP_ID, ps.SPLIT])
-    scored = cl.transform(score_rows(spark, root, inputs), stats, keep=[RESP_ID, ps.SPLIT])
-    return labelled.unionByName(scored), stats, inputs
+    return rows.drop("y").unionByName(score_rows(spark, root, inputs)), stats, inputs
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    wide, stats, _ = clean_wide(spark, root)
-    names = [n for n in wide.columns if n not in (RESP_ID, ps.SPLIT)]
-    return cl.to_long(wide, [RESP_ID, ps.SPLIT], names, with_index=True)
+    rows, stats, _ = ruled_rows(spark, root)
+    return cl.long_features(rows, stats, [RESP_ID, ps.SPLIT])
 
 
 # ---- principal-component features ------------------------------------------------------
@@ -269,9 +257,13 @@ def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
 def pca_inputs(spark: SparkSession, root: str, inputs: SurveyInputs,
                limit: float = 1.0) -> tuple[list[str], DataFrame]:
     """Columns for the PCA block: not in the short profile, missing share below ``limit``."""
+    return _pca_inputs(spark, _train(ruled_split(spark, root, inputs, binary=False)), inputs, limit)
+
+
+def _pca_inputs(spark: SparkSession, train: DataFrame, inputs: SurveyInputs,
+                limit: float = 1.0) -> tuple[list[str], DataFrame]:
     used = set(inputs.spec.selected)
     candidates = [c for c in inputs.answers if c not in used]
-    train = _train(ruled_split(spark, root, inputs, binary=False))
     row = train.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in candidates]) \
         .first()
     keep = [c for c in candidates if row[c] is not None and row[c] < limit]
@@ -291,9 +283,8 @@ def pca_block(spark: SparkSession, root: str, inputs: SurveyInputs, threshold: f
     Inputs are codebook-recoded answers (codes read as numbers), nulls filled
     with the train mean; the PCA then standardises the filled values.
     """
-    cols, _ = pca_inputs(spark, root, inputs)
-    labelled = _project_rules(base.labelled_split(spark, root), inputs, [RESP_ID, ps.SPLIT],
-                              binary=False)
+    labelled = ruled_split(spark, root, inputs, binary=False).drop("y")
+    cols, _ = _pca_inputs(spark, _train(labelled), inputs)
     current = base.current_score_requests(spark, root).withColumn(ps.SPLIT, F.lit(SCORE))
     scored = _project_rules(current, inputs, [RESP_ID, ps.SPLIT], binary=False)
     rows = cached(labelled.unionByName(scored).select(RESP_ID, ps.SPLIT, *cols))
@@ -314,14 +305,12 @@ def pca_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concat_feature_blocks(spark: SparkSession, root: str) -> DataFrame:
-    wide, stats, inputs = clean_wide(spark, root)
-    names = [n for n in wide.columns if n not in (RESP_ID, ps.SPLIT)]
-    cleaned = cl.to_long(wide, [RESP_ID, ps.SPLIT], names, with_index=True)
+    rows, stats, inputs = ruled_rows(spark, root)
+    cleaned = cl.long_features(rows, stats, [RESP_ID, ps.SPLIT])
+    # Both blocks are made of the same labelled and score rows.
     model, filled = pca_block(spark, root, inputs)
-    width = len(names)
-    pcs = model.project_long(filled, RESP_ID, [ps.SPLIT])
-    ids = wide.select(RESP_ID)
-    block = pcs.join(ids, RESP_ID, "left_semi").select(
+    width = len(stats.feature_names())
+    block = model.project_long(filled, RESP_ID, [ps.SPLIT]).select(
         RESP_ID, ps.SPLIT, (F.lit(width) + F.col("component")).cast("int").alias("feature_index"),
         F.concat(F.lit("pca_"), F.col("component").cast("string")).alias("feature"), "value")
     return cleaned.unionByName(block)

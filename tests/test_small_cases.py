@@ -79,6 +79,28 @@ def test_split_sizes(spark):
     assert pos == list(range(15))
 
 
+def test_head_is_found_without_numbering_rows(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "resp_id")
+    for frac in (0.0, 0.001, 0.37, 0.9, 1.0):
+        numbered = ps.cut_by_rank(rows, "resp_id", "eval", frac, "head", "tail").where("split = 'head'")
+        found = rows.where(ps.is_in_head(rows, "resp_id", "eval", frac))
+        assert {r.resp_id for r in numbered.collect()} == {r.resp_id for r in found.collect()}
+
+
+def test_long_features_equal_the_wide_ones(spark):
+    rows = spark.createDataFrame([(1, 2.0, 1.0, 0.0), (2, None, 3.5, None), (3, 4.0, None, 1.0)],
+                                 "resp_id long, bmi5 double, region double, sex double")
+    spec = ColumnSpec(["bmi5"], ["region", "sex"], ["sex"], [], {"bmi5": 0, "region": 1, "sex": 2})
+    stats = cl.fit_clean_stats(rows.where("resp_id < 3"), spec)
+    wide = cl.transform(rows, stats, ["resp_id"])
+    want = cl.to_long(wide, ["resp_id"], wide.columns[1:], with_index=True)
+    found = cl.long_features(rows, stats, ["resp_id"])
+    assert found.columns == want.columns
+    assert sorted(found.collect()) == sorted(want.collect())
+    # No projection lists every feature of a row.
+    assert "region_3p5" not in cl.long_features(rows, stats, ["resp_id"], ["bmi5"]).toPandas()["feature"].tolist()
+
+
 def test_epochs_cover_every_row():
     starts = ps.epoch_starts(50_000, 1024, 20)
     assert sorted(b for b, _, _ in starts) == list(range(49))
