@@ -3,12 +3,16 @@
 Sequential covering learns, from labelled text statistics, conjunctions of
 thresholds that pick out poor documents: a rule grows condition by condition on
 two thirds of the rows, is cut back on the rest, and the rows it covers leave
-before the next one.  The ordered rules become one Spark conditional expression.
+before the next one.  Every labelled text counts: Spark counts the rows under each
+possible condition, and only these counts are compared on the driver.  The ordered
+rules become one Spark conditional expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from codesweep.llm.samples import labelled_sample
+from codesweep.llm.samples import known_labels
+from codesweep.llm.storage import stored
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -76,75 +81,109 @@ class Rule:
 
     conditions: tuple[tuple[str, str, float], ...]
 
-    def covers(self, table: pd.DataFrame) -> np.ndarray:
-        hit = np.ones(len(table), bool)
-        for name, sign, limit in self.conditions:
-            values = table[name].to_numpy()
-            hit &= values >= limit if sign == ">=" else values <= limit
-        return hit
-
     def column(self) -> Column:
         return F.expr(" AND ".join(f"({MEASURES[n]}) {s} {t!r}D" for n, s, t in self.conditions))
 
 
-def _grow(table: pd.DataFrame, poor: np.ndarray, max_conditions: int) -> Rule:
-    chosen, inside = [], np.ones(len(table), bool)
-    while len(chosen) < max_conditions and (inside & ~poor).any():
-        good_now, poor_now = (inside & ~poor).sum(), (inside & poor).sum()
-        before, best = np.log2(poor_now / (poor_now + good_now)), (1e-9, None, None)
-        for name in table:
-            values = table[name].to_numpy()
-            for limit in np.unique(np.quantile(values[inside & poor], np.linspace(0, 1, 33))):
-                for sign in (">=", "<="):
-                    hit = inside & (values >= limit if sign == ">=" else values <= limit)
-                    p, n = (hit & poor).sum(), (hit & ~poor).sum()
-                    gain = p * (np.log2(p / (p + n)) - before) if p else 0
-                    if gain > best[0]:
-                        best = gain, (name, sign, float(limit)), hit
+def _either(tests: list[Column]) -> Column:
+    return reduce(Column.__or__, tests, F.lit(False))
+
+
+def _counts(rows: DataFrame, tests: list[Column]) -> list[tuple[int, int]]:
+    """(poor, good) rows that pass each test."""
+    found = rows.agg(*[F.count_if(test & kind) for test in tests for kind in (F.col("poor"), ~F.col("poor"))]).first()
+    return list(zip(found[::2], found[1::2]))
+
+
+def _limits(rows: DataFrame) -> tuple[int, int, dict[str, list[float]]]:
+    """Poor and good rows, and each measure's quantiles among the poor ones."""
+    shares = F.array(*[F.lit(i / 32) for i in range(33)])
+    found = rows.agg(F.count_if("poor"), F.count_if(~F.col("poor")), *[
+        F.percentile_approx(F.when(F.col("poor"), F.expr(sql).cast("double")), shares, 10_000)
+        for sql in MEASURES.values()]).first()
+    return found[0], found[1], {name: sorted(set(limits or [])) for name, limits in zip(MEASURES, found[2:])}
+
+
+def _covered(rows: DataFrame, limits: dict[str, list[float]]) -> dict[tuple[str, str, float], tuple[int, int]]:
+    """(poor, good) rows that meet each possible condition."""
+    tests = [(name, sign, limit) for name, own in limits.items() for limit in own for sign in (">=", "<=")]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(tests), 2), np.int64)
+        for batch in batches:
+            poor = batch["poor"].to_numpy(bool)
+            values = {name: batch[name].to_numpy() for name in limits}
+            for i, (name, sign, limit) in enumerate(tests):
+                hit = values[name] >= limit if sign == ">=" else values[name] <= limit
+                total[i] += (hit & poor).sum(), (hit & ~poor).sum()
+        yield pd.DataFrame({"test": np.arange(len(tests)), "poor": total[:, 0], "good": total[:, 1]})
+
+    measured = rows.select("poor", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
+    found = measured.mapInPandas(count, "test long, poor long, good long").groupBy("test").agg(
+        F.sum("poor"), F.sum("good")).collect()
+    return {tests[i]: (poor, good) for i, poor, good in sorted(found)}
+
+
+def _grow(rows: DataFrame, max_conditions: int) -> Rule:
+    chosen = []
+    while len(chosen) < max_conditions:
+        inside = rows.where(Rule(tuple(chosen)).column()) if chosen else rows
+        poor_now, good_now, limits = _limits(inside)
+        if not (poor_now and good_now):
+            break
+        before, best = np.log2(poor_now / (poor_now + good_now)), (1e-9, None)
+        for condition, (p, n) in _covered(inside, limits).items():
+            gain = p * (np.log2(p / (p + n)) - before) if p else 0
+            if gain > best[0]:
+                best = gain, condition
         if best[1] is None:
             break
         chosen.append(best[1])
-        inside = best[2]
     return Rule(tuple(chosen))
 
 
-def learn_rules(table: pd.DataFrame, poor: np.ndarray, max_conditions: int = 3,
-                min_precision: float = 0.95, min_rows: int = 3) -> list[Rule]:
-    """Ordered rules for the rows where ``poor`` is true."""
-    rules, part = [], np.arange(len(table)) % 3 == 0
-    left = np.ones(len(table), bool)
-    while (left & poor & ~part).any():
-        grow, prune = left & ~part, left & part
-        full = _grow(table[grow], poor[grow], max_conditions)
+def learn_rules(rows: DataFrame, max_conditions: int = 3, min_precision: float = 0.95, min_rows: int = 3,
+                min_share: float = 0.001) -> list[Rule]:
+    """Ordered rules for the rows where ``poor`` is true.
 
-        def worth(rule: Rule) -> float:
-            hit = rule.covers(table[prune])
-            p, n = (hit & poor[prune]).sum(), (hit & ~poor[prune]).sum()
-            return (p - n) / max(p + n, 1)
-
-        shorter = [Rule(full.conditions[:k]) for k in range(1, len(full.conditions) + 1)]
-        if not shorter:
-            break
-        rule = max(shorter, key=worth)
-        hit = rule.covers(table) & left
-        if (hit & poor).sum() < min_rows or (hit & poor).sum() < min_precision * hit.sum():
-            break
+    ``rows`` has the text statistics, ``poor`` and ``part`` (0, 1 or 2); store it first.
+    A rule picks out at least ``min_rows`` poor rows and ``min_share`` of all, so the
+    number of rules doesn't grow with the rows.
+    """
+    rules: list[Rule] = []
+    (n_poor, _), = _counts(rows, [F.lit(True)])
+    enough = max(min_rows, min_share * n_poor)
+
+    def following(left: DataFrame) -> Rule | None:
+        """The next rule, grown without one part and cut back on it; another part is tried if none is precise."""
+        for part in range(3):
+            full = _grow(left.where(F.col("part") != part), max_conditions).conditions
+            if not full:
+                continue
+            shorter = [Rule(full[:k]) for k in range(1, len(full) + 1)]
+            tests = [rule.column() for rule in shorter]
+            worth = [(p - n) / max(p + n, 1) for p, n in _counts(left.where(F.col("part") == part), tests)]
+            precise = [k for k, (p, n) in enumerate(_counts(left, tests))
+                       if p >= enough and p >= min_precision * (p + n)]
+            if precise:
+                return shorter[max(precise, key=worth.__getitem__)]
+        return None
+
+    while rule := following(rows.where(~_either([rule.column() for rule in rules]))):
         rules.append(rule)
-        left &= ~hit
     return rules
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> list[Rule]:
-    """Rules from at most ``max_rows`` documents labelled ``quality`` 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Rules from all documents labelled ``quality`` 0 or 1.
 
     Without labels there are no rules, and only the base limits reject.
     """
-    sample = labelled_sample(docs, labels, "quality", text_statistics("text"), max_rows)
-    table = sample.select("doc_id", "label", "features.*").select(
-        "doc_id", "label", *(F.expr(sql).cast("double").alias(n) for n, sql in MEASURES.items())
-    ).toPandas().sort_values("doc_id")
-    return learn_rules(table[list(MEASURES)].reset_index(drop=True),
-                       table["label"].to_numpy() == 0)
+    # Statistics are taken before the join, so that no text crosses the network.
+    measured = docs.select("doc_id", text_statistics("text").alias("s")).join(known_labels(labels, "quality"), "doc_id")
+    rows = measured.groupBy("doc_id").agg(F.first("label").alias("label"), F.min("s").alias("s")).select(
+        "s.*", (F.col("label") == 0).alias("poor"), F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part"))
+    return learn_rules(stored(rows, "labelled-statistics"))
 
 
 def verdict(rules: list[Rule]) -> Column:

@@ -262,6 +262,15 @@ def test_rules_and_scores_hold_on_unseen_labels(spark, sf001):
     assert toxicity.fit(docs, labels.limit(0)).probability(None) < 0.5
 
 
+def test_rules_learn_from_every_labelled_text(spark):
+    # Made-up texts: six of very many are shouted, and those alone are poor.
+    texts = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr(
+        "if(id % 10000 = 9, repeat('LOUD WORDS ', 5), concat('calm words ', id))").alias("text"))
+    labels = texts.select("doc_id", F.expr("int(doc_id % 10000 <> 9)").alias("quality"))
+    judged = quality_rules.judge(texts, quality_rules.fit(texts, labels)).where("rejected_by IS NOT NULL")
+    assert {r[0] for r in judged.select("document.doc_id").collect()} == set(range(9, 60_000, 10_000))
+
+
 def test_words_that_are_toxic_only_together_are_learned(spark):
     random = np.random.default_rng(1)
 
