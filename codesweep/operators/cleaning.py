@@ -1,12 +1,9 @@
 """Statistics learned on training rows and the cleaning they drive.
 
-Fitting takes two aggregations over the training rows, whatever the width:
-
-1. presence counts of every column plus mean and population std of the
-   numerical ones (one row of results);
-2. value counts of the categorical columns, after an in-memory unpivot that
-   is combined map-side, so a hot value (one region holding a tenth of all
-   rows) costs one partial count per partition, never a skewed task.
+Fitting takes one pass over the training rows, whatever the width.  A task
+counts present cells and values and sums up moments column by column; a hot
+value (one region holding a tenth of all rows) costs one count per batch of
+rows, never a skewed task.
 
 Applying the statistics is one projection: mean imputation and
 standardisation of numerical answers, mode imputation of categorical ones and
@@ -15,13 +12,15 @@ one indicator per training level of each multi-class answer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codesweep.session import compiled_code
 from codesweep.sources.roles import ColumnSpec
 
 EPS = 1e-7
@@ -118,33 +117,82 @@ def presence_and_moments(train: DataFrame, columns: Sequence[str],
     return train.agg(*aggs)
 
 
+def _merged(a: tuple[int, float, float], b: tuple[int, float, float]) -> tuple[int, float, float]:
+    """Count, mean and summed squared distance from the mean of two sets of numbers together."""
+    n = a[0] + b[0]
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    apart = b[1] - a[1]
+    return n, a[1] + apart * b[0] / n, a[2] + b[2] + apart * apart * a[0] * b[0] / n
+
+
+def _partial_facts(columns: Sequence[str], numerical: Sequence[str], categorical: Sequence[str]):
+    """Task that turns rows into counts per value, and one row per column with a ``part``."""
+    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, present, moments = 0, dict.fromkeys(columns, 0), dict.fromkeys(numerical, (0, 0.0, 0.0))
+        for batch in batches:
+            rows += len(batch)
+            for c in columns:
+                cells = batch.column(c)
+                present[c] += len(cells) - cells.null_count
+            for c in numerical:
+                x = batch.column(c).drop_null().to_numpy()
+                if len(x):
+                    mean = float(x.mean())
+                    moments[c] = _merged(moments[c], (len(x), mean, float(np.square(x - mean).sum())))
+            for c in categorical:
+                found = batch.column(c).drop_null().value_counts()
+                n = len(found)
+                yield pa.record_batch({
+                    "var_name": pa.array([c] * n, pa.string()), "value": found.field("values"),
+                    "part": pa.nulls(n, pa.string()), "count": found.field("counts"),
+                    "mean": pa.nulls(n, pa.float64()), "spread": pa.nulls(n, pa.float64())})
+        part = uuid4().hex
+        own = [("", rows, None, None)] + [(c, n, *moments.get(c, (0, None, None))[1:]) for c, n in present.items()]
+        names, counts, means, spreads = zip(*own)
+        yield pa.record_batch({
+            "var_name": pa.array(names, pa.string()), "value": pa.nulls(len(own), pa.float64()),
+            "part": pa.array([part] * len(own), pa.string()), "count": pa.array(counts, pa.int64()),
+            "mean": pa.array(means, pa.float64()), "spread": pa.array(spreads, pa.float64())})
+    return facts
+
+
 def fit_clean_stats(train: DataFrame, spec: ColumnSpec,
                     all_columns: Sequence[str] | None = None) -> CleanStats:
-    """Learn presence, moments, modes and levels on ``train`` (two passes)."""
-    columns = list(all_columns) if all_columns is not None else spec.columns
-    with compiled_code(train.sparkSession):
-        row = presence_and_moments(train, columns, spec.numerical).first()
-    stats = CleanStats(spec, int(row["_rows"]))
+    """Learn presence, moments, modes and levels on ``train`` (one pass)."""
+    columns = list(dict.fromkeys([*(spec.columns if all_columns is None else all_columns), *spec.columns]))
+    # Adding zero makes -0.0 and 0.0 one value.
+    cells = train.select(*[(F.col(c).cast("double") + F.lit(0.0)).alias(c) for c in columns])
+    partial = cells.mapInArrow(
+        _partial_facts(columns, spec.numerical, spec.categorical),
+        "var_name string, value double, part string, count long, mean double, spread double")
+    counts = partial.groupBy("var_name", "value", "part").agg(
+        F.sum("count").alias("count"), F.max("mean").alias("mean"), F.max("spread").alias("spread"))
+    multi = set(spec.multiclass)
+    is_value = F.col("part").isNull()
+    summary = counts.groupBy("var_name").agg(
+        F.max(F.when(is_value, F.struct(F.col("count").alias("c"), (-F.col("value")).alias("nv")))).alias("best"),
+        F.count_if(is_value).alias("n_levels"),
+        F.sort_array(F.collect_list(F.when(is_value & F.col("var_name").isin(*multi), F.col("value")))).alias("levels"),
+        F.collect_list(F.when(~is_value, F.struct("count", "mean", "spread"))).alias("parts"))
+    guarded = summary.withColumn("levels", F.when(F.size("levels") <= MAX_LEVELS, F.col("levels")).otherwise(
+        F.raise_error(F.lit("too many levels to one-hot encode")).cast("array<double>")))
+    found = {r["var_name"]: r for r in guarded.collect()}
+    stats = CleanStats(spec, sum(p["count"] for p in found[""]["parts"]) if found else 0)
     for c in columns:
-        stats.present[c] = int(row[f"n__{c}"])
+        stats.present[c] = sum(p["count"] for p in found[c]["parts"]) if found else 0
     for c in spec.numerical:
-        stats.mean[c] = row[f"m__{c}"]
-        stats.std[c] = row[f"s__{c}"]
-    summary = level_summary(value_counts(train, spec.categorical))
-    multi = set(spec.multiclass)
-    guarded = summary.select(
-        "var_name", "mode", "count", "n_levels",
-        F.when(F.col("var_name").isin(*multi) if multi else F.lit(False),
-               F.when(F.col("n_levels") <= MAX_LEVELS, F.col("levels"))
-               .otherwise(F.raise_error(F.lit("too many levels to one-hot encode"))
-                          .cast("array<double>"))).alias("levels"))
-    for r in guarded.collect():
-        name = r["var_name"]
-        stats.mode[name] = r["mode"]
-        stats.mode_count[name] = int(r["count"])
-        stats.n_levels[name] = int(r["n_levels"])
-        if r["levels"] is not None:
-            stats.levels[name] = list(r["levels"])
+        total = (0, 0.0, 0.0)
+        for p in sorted(found[c]["parts"]) if found else []:
+            total = _merged(total, tuple(p))
+        n, mean, spread = total
+        stats.mean[c], stats.std[c] = (mean, float(np.sqrt(spread / n))) if n else (None, None)
+    for c in spec.categorical:
+        if found and found[c]["best"] is not None:
+            stats.mode[c], stats.mode_count[c] = -found[c]["best"]["nv"], int(found[c]["best"]["c"])
+            stats.n_levels[c] = int(found[c]["n_levels"])
+            if c in multi:
+                stats.levels[c] = list(found[c]["levels"])
     return stats
 
 

@@ -208,3 +208,21 @@ def test_svm_reaches_hinge_optimum(spark):
     for _ in range(200):
         step = rng.normal(size=3) * 1e-3
         assert _hinge_objective(x, y, om, fit.w + step, 0.1) >= best - 1e-9
+
+
+def test_statistics_take_one_pass_over_the_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    cells = [(1.0, 3.0), (2.0, -0.0), (None, 0.0), (6.0, None), (3.0, 2.0)]
+    rows = spark.createDataFrame(cells, "size double, kind double").repartition(3).mapInArrow(
+        counted, "size double, kind double")
+    stats = cl.fit_clean_stats(rows, ColumnSpec(["size"], ["kind"], position={"size": 0, "kind": 1}))
+    assert read.value == len(cells)
+    assert (stats.n_train, stats.present) == (5, {"size": 4, "kind": 4})
+    assert stats.mean["size"] == 3.0 and stats.std["size"] == pytest.approx(3.5 ** 0.5)
+    assert (stats.mode["kind"], stats.mode_count["kind"], stats.levels["kind"]) == (0.0, 2, [0.0, 2.0, 3.0])
