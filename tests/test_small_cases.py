@@ -226,3 +226,13 @@ def test_statistics_take_one_pass_over_the_rows(spark):
     assert (stats.n_train, stats.present) == (5, {"size": 4, "kind": 4})
     assert stats.mean["size"] == 3.0 and stats.std["size"] == pytest.approx(3.5 ** 0.5)
     assert (stats.mode["kind"], stats.mode_count["kind"], stats.levels["kind"]) == (0.0, 2, [0.0, 2.0, 3.0])
+
+
+def test_folds_are_dealt_without_numbering_wide_rows(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id AS resp_id", "id * 2 AS answer", "id % 4 > 0 AS train")
+    want = dict(ps.folds_round_robin(rows.where("train"), "resp_id").select("resp_id", "fold").collect())
+    ranked, rank = [], ps.rank_by_hash
+    monkeypatch.setattr(ps, "rank_by_hash", lambda df, *args: ranked.append(df.columns) or rank(df, *args))
+    dealt = ps.with_folds(rows, F.col("train"), "resp_id").collect()
+    assert ranked == [["resp_id"]]
+    assert {r["resp_id"]: (r["answer"], r["fold"]) for r in dealt} == {i: (2 * i, want.get(i)) for i in range(60)}
