@@ -236,3 +236,28 @@ def test_folds_are_dealt_without_numbering_wide_rows(spark, monkeypatch):
     dealt = ps.with_folds(rows, F.col("train"), "resp_id").collect()
     assert ranked == [["resp_id"]]
     assert {r["resp_id"]: (r["answer"], r["fold"]) for r in dealt} == {i: (2 * i, want.get(i)) for i in range(60)}
+
+
+def test_feature_blocks_share_one_reading_of_the_sheets(spark, tmp_path, monkeypatch):
+    from codesweep.plans import base, cleaning
+
+    # Made up for the test: 40 labelled respondents and 5 to score.
+    sheets = "cast({} AS double) AS a, cast(id % 3 AS double) AS b, cast(id * 7 % 11 AS double) AS c, " \
+             "cast(id * 5 % 13 AS double) AS d, timestamp'2020-01-01' AS received_at"
+    tables = {
+        "responses": spark.range(40).selectExpr("id AS resp_id", *sheets.format("id").split(", ")),
+        "score_requests": spark.range(100, 105).selectExpr("id AS resp_id", *sheets.format("id").split(", ")),
+        "outcomes": spark.range(40).selectExpr("id AS resp_id", "cast(id % 2 * 2 - 1 AS int) AS label"),
+        "codebook": spark.createDataFrame([("a", "9", "Refused")], "var_name string, code string, description string"),
+        "column_roles": spark.createDataFrame(
+            [("a", "numerical", False, True, 0), ("b", "categorical", False, True, 1)],
+            "var_name string, role string, is_binary boolean, in_selected boolean, position int")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    readings = []
+    read = base.current_responses
+    monkeypatch.setattr(base, "current_responses", lambda *a, **k: readings.append(1) or read(*a, **k))
+    rows = cleaning.concat_feature_blocks(spark, str(tmp_path))
+    counts = dict(rows.groupBy("feature").count().collect())
+    assert len(readings) == 1
+    assert {"a", "b_0", "b_1", "b_2", "pca_0"} <= set(counts) and set(counts.values()) == {45}
